@@ -98,6 +98,32 @@ def export_rows(spark, tables_dir):
     return browse.export_rows(t.occurrences, t.error_types)
 
 
+def export_occurrences_json(spark, tables_dir, out_dir=None):
+    """Export every occurrence with stack and ignore flag as JSON Lines and
+    return the files read back."""
+    from errlens.sources.sinks import export_json
+
+    rows = export_rows(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "export_json")
+    path = export_json(rows, f"{out_dir}/occurrences.json")
+    schema = ("id BIGINT, ts STRING, severity STRING, message STRING, file STRING, line INT, code STRING, "
+              "user_id BIGINT, session_id STRING, ip_address STRING, user_agent_hash STRING, context STRING, "
+              "analyzed BOOLEAN, created_at STRING, fingerprint STRING, stack STRING, error_ignored BOOLEAN, "
+              "rank BIGINT")
+    return spark.read.schema(schema).json(path)
+
+
+def export_occurrences_csv(spark, tables_dir, out_dir=None):
+    """Export every occurrence, newest first, as CSV and return the files read back."""
+    from errlens.sources.sinks import export_csv
+
+    t = _t(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "export_csv")
+    path = export_csv(t.occurrences, f"{out_dir}/occurrences.csv")
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def unanalyzed_by_type(spark, tables_dir):
     t = _t(spark, tables_dir)
     return browse.unanalyzed_by_type(t.occurrences, t.error_types)
