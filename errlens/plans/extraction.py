@@ -105,3 +105,17 @@ def update_ledger(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest.D
     t = _t(spark, tables_dir)
     out = ingest.import_outcomes(t.raw_files, t.ledger, t.occurrences, as_of, retention_days, limit)
     return ingest.update_ledger(t.ledger, out, as_of)
+
+
+def limit_widths(spark, tables_dir):
+    """Occurrence text columns cut to their stored widths."""
+    occ = _t(spark, tables_dir).occurrences
+    return occ.select("id", *[tx.limit_width(c, n).alias(c) for c, n in
+                              [("message", ingest.WIDTHS["message"]), ("file", ingest.WIDTHS["file"]),
+                               ("context", ingest.WIDTHS["context"]), ("code", ingest.WIDTHS["code"])]])
+
+
+def limit_path_widths(spark, tables_dir):
+    """Error-type source paths shortened to their tail."""
+    types = _t(spark, tables_dir).error_types
+    return types.select("fingerprint", tx.limit_path_width("file", ingest.WIDTHS["file"]).alias("file"))
