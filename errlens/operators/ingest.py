@@ -176,23 +176,26 @@ def imported_records(raw: DataFrame, outcomes: DataFrame) -> DataFrame:
     return ex.parse_error_files(raw.join(chosen, "path", "left_semi"))
 
 
-def new_ids(df: DataFrame, occ: DataFrame) -> DataFrame:
-    """Give each row an id above every stored id.
+def new_ids(df: DataFrame, occ: DataFrame | None = None, id_base: int | None = None) -> DataFrame:
+    """Give each row an id above every stored id (``occ``) or above ``id_base``.
 
     ``monotonically_increasing_id`` is unique across partitions and repeats
     its values when a task is retried on the same input.
     """
-    top = occ.agg(F.max("id").alias("m")).first()["m"]
-    base = (top or 0) + 1
-    return df.withColumn("id", F.lit(base).cast("long") + F.monotonically_increasing_id())
+    if id_base is None:
+        top = occ.agg(F.max("id").alias("m")).first()["m"]
+        id_base = top or 0
+    return df.withColumn("id", F.lit(id_base + 1).cast("long") + F.monotonically_increasing_id())
 
 
-def to_occurrences(records: DataFrame, occ: DataFrame, as_of, context: str = ex.FILE_CONTEXT) -> DataFrame:
+def to_occurrences(records: DataFrame, occ: DataFrame | None, as_of, context: str = ex.FILE_CONTEXT,
+                   id_base: int | None = None) -> DataFrame:
     """New occurrence rows from records: ids, widths, flags and import time.
 
-    The code is kept whole so that known-code checks match it exactly.
+    Ids lie above every id of ``occ`` (or above ``id_base``). The code is kept
+    whole so that known-code checks match it exactly.
     """
-    r = new_ids(records, occ)
+    r = new_ids(records, occ, id_base)
     cols = {
         "id": F.col("id"),
         "ts": F.col("ts"),
