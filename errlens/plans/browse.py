@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from errlens.operators import browse, retention, triage
 from errlens.plans.reports import REPORT_CLOCK
-from errlens.plans.store import write_occurrences, write_table
+from errlens import schemas
+from errlens.plans.store import read_with_schema, write_occurrences, write_table
 from errlens.session import new_run_dir, use_utc
 from errlens.sources.tables import Tables
 
@@ -184,7 +185,7 @@ def delete_occurrences(spark, tables_dir, out_dir=None):
     out_dir = out_dir or new_run_dir(spark, "delete")
     path = write_occurrences(kept, f"{out_dir}/occurrences")
     write_table(kept_types, f"{out_dir}/error_types.parquet")
-    return spark.read.parquet(path).select("id", "fingerprint")
+    return read_with_schema(spark, path, schemas.OCCURRENCES).select("id", "fingerprint")
 
 
 def change_retention(spark, tables_dir, as_of=REPORT_CLOCK, old_days=30, new_days=14, out_dir=None):
@@ -196,7 +197,7 @@ def change_retention(spark, tables_dir, as_of=REPORT_CLOCK, old_days=30, new_day
     path = write_occurrences(occ, f"{out_dir}/occurrences")
     write_table(types, f"{out_dir}/error_types.parquet")
     write_table(ledger, f"{out_dir}/ledger.parquet")
-    return spark.read.parquet(path).select("id")
+    return read_with_schema(spark, path, schemas.OCCURRENCES).select("id")
 
 
 def reset_tables(spark, tables_dir, scope="all", out_dir=None):
@@ -209,7 +210,7 @@ def reset_tables(spark, tables_dir, scope="all", out_dir=None):
     for name in ["occurrences", "error_types", "ledger"]:
         path = write_table(after[name], f"{out_dir}/{name}.parquet")
         before = tables[name].select(F.lit(1).alias("b"), F.lit(0).alias("a"))
-        written = spark.read.parquet(path).select(F.lit(0).alias("b"), F.lit(1).alias("a"))
+        written = read_with_schema(spark, path, schemas.TABLES[name]).select(F.lit(0).alias("b"), F.lit(1).alias("a"))
         row = before.unionByName(written).agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("rows_before"),

@@ -11,7 +11,8 @@ from errlens.functions import text as tx
 from errlens.operators import extract as ex
 from errlens.operators import ingest
 from errlens.plans.reports import REPORT_CLOCK
-from errlens.plans.store import write_occurrences
+from errlens import schemas
+from errlens.plans.store import materialize, read_with_schema, write_occurrences
 from errlens.session import new_run_dir, use_utc
 from errlens.sources.tables import Tables
 
@@ -97,7 +98,8 @@ def append_occurrences(spark, tables_dir, as_of=REPORT_CLOCK, out_dir=None):
     out_dir = out_dir or new_run_dir(spark, "append")
     path = write_occurrences(new_rows, f"{out_dir}/batch_id=1")
     from errlens.schemas import OCCURRENCE_COLUMNS
-    return occ.select(*OCCURRENCE_COLUMNS).unionByName(spark.read.parquet(path).select(*OCCURRENCE_COLUMNS))
+    return occ.select(*OCCURRENCE_COLUMNS).unionByName(
+        read_with_schema(spark, path, schemas.OCCURRENCES).select(*OCCURRENCE_COLUMNS))
 
 
 def update_ledger(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest.DEFAULT_RETENTION_DAYS,

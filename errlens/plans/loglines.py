@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from errlens.functions.text import classify_severity as severity_label
 from errlens.operators import ingest, loglines
 from errlens.plans.reports import REPORT_CLOCK
-from errlens.plans.store import write_occurrences
+from errlens.plans.store import materialize, write_occurrences
 from errlens.session import new_run_dir, use_utc
 from errlens.sources.tables import Tables
 
@@ -23,9 +23,7 @@ def import_log_lines(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=30, o
     records to the occurrences as their own day-partitioned batch."""
     t = _t(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "log_import")
-    recs_path = f"{out_dir}/records.parquet"
-    loglines.parse_log_lines(t.log_lines, as_of, retention_days).write.mode("overwrite").parquet(recs_path)
-    recs = spark.read.parquet(recs_path)
+    recs = materialize(loglines.parse_log_lines(t.log_lines, as_of, retention_days), f"{out_dir}/records.parquet")
     write_occurrences(ingest.to_occurrences(recs, t.occurrences, as_of), f"{out_dir}/occurrences_batch/batch_id=1")
     return recs
 
