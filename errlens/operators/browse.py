@@ -30,8 +30,12 @@ def ignored_fingerprints(types: DataFrame) -> DataFrame:
 
 
 def with_ignore_flag(occ: DataFrame, types: DataFrame, col: str = "error_ignored") -> DataFrame:
-    """Add the matched type's ignored flag; false with no match or a null fingerprint."""
-    flags = types.select("fingerprint", F.col("ignored").alias("_ignored"))
+    """Add the matched type's ignored flag; false with no match or a null fingerprint.
+
+    Only the ignored fingerprints take part in the join, the smallest side
+    that decides the flag.
+    """
+    flags = ignored_fingerprints(types).withColumn("_ignored", F.lit(True))
     return (occ.join(flags, "fingerprint", "left")
             .withColumn(col, F.coalesce(F.col("_ignored"), F.lit(False))).drop("_ignored"))
 
@@ -199,11 +203,16 @@ def export_rows(occ: DataFrame, types: DataFrame, ids: DataFrame | None = None,
 
 
 def unanalyzed_by_type(occ: DataFrame, types: DataFrame) -> DataFrame:
-    """Triage queue: per visible type, unanalyzed rows and the latest time."""
-    rows = hide_ignored(occ.filter(~F.col("analyzed") & F.col("fingerprint").isNotNull()), types)
-    per_fp = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("latest"))
-    t = types.select("fingerprint", F.lit(True).alias("known"), "file")
+    """Triage queue: per visible type, unanalyzed rows and the latest time.
+
+    Occurrences are aggregated per fingerprint first, so the join with the
+    types sees one row per fingerprint however hot it is.
+    """
+    per_fp = (occ.filter(~F.col("analyzed") & F.col("fingerprint").isNotNull())
+              .groupBy("fingerprint").agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("latest")))
+    t = types.select("fingerprint", F.lit(True).alias("known"), "file", F.col("ignored").alias("_ignored"))
     return (per_fp.join(t, "fingerprint", "left")
+            .filter(~F.coalesce(F.col("_ignored"), F.lit(False)))
             .select("fingerprint", "cnt", "latest", F.coalesce("known", F.lit(False)).alias("known"), "file"))
 
 
