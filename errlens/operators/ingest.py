@@ -20,8 +20,8 @@ The walk is order-dependent but needs no loop: per code, the first candidate
 file that can be imported, and later files of that code are known codes. The
 ``limit``-th winner in walk order is the cutoff; everything after it is
 deferred. Winners come from an aggregation (partial aggregation absorbs a hot
-code), the cutoff from a distributed top-k, and only one cutoff row reaches
-the driver.
+code) and the cutoff from a distributed top-k evaluated as a scalar subquery
+of the same plan.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from errlens.functions import text as tx
 from errlens.functions.times import ntz, ntz_minus
 from errlens.operators import extract as ex
 from errlens.operators.ranking import global_rank, top_k
+from errlens.session import shared_dir
 from errlens.schemas import ERROR_TYPE_COLUMNS, LEDGER_COLUMNS, OCCURRENCE_COLUMNS
 
 DEFAULT_RETENTION_DAYS = 30
@@ -100,31 +101,32 @@ def _flags(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of, retention_d
 
 def import_outcomes(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of,
                     retention_days: int = DEFAULT_RETENTION_DAYS,
-                    limit: int | None = DEFAULT_IMPORT_LIMIT, with_rank: bool = False) -> DataFrame:
+                    limit: int | None = DEFAULT_IMPORT_LIMIT, with_rank: bool = False,
+                    materialize: bool = True) -> DataFrame:
     """Per qualifying file: ``path, code, outcome`` (and ``rank`` in the walk).
 
     Also carries ``mtime``, ``length``, ``identity`` and ``base`` for the ledger
     and the records.
     """
     f = _flags(raw, ledger, occ, as_of, retention_days)
+    if materialize:
+        # The flags are read three times (winners, cutoff, outcomes); a reliable
+        # checkpoint of this narrow frame reads the file content only once.
+        shared_dir(f.sparkSession)
+        f = f.checkpoint(eager=True)
     winners = (f.filter("_candidate").groupBy("code")
                .agg(F.min("_walk").alias("_winner")))
     f = f.join(winners, "code", "left")
-    cutoff = None
-    if limit is not None:
-        if limit <= 0:
-            cutoff = "all"
-        else:
-            nth = top_k(winners.select("_winner"), [F.col("_winner").asc()], 1, offset=limit - 1).first()
-            cutoff = nth["_winner"] if nth is not None else None
-    if cutoff == "all":
+    if limit is None:
+        deferred = F.lit(False)
+    elif limit <= 0:
         deferred = ~F.col("_error")
-    elif cutoff is not None:
-        c = F.struct(F.lit(cutoff["k1"]).alias("k1"), F.lit(cutoff["k2"]).alias("k2"),
-                     F.lit(cutoff["k3"]).alias("k3"))
-        deferred = ~F.col("_error") & (F.col("_walk") > c)
     else:
-        deferred = F.lit(False)
+        # The limit-th winner in walk order, as a scalar subquery of this same
+        # plan (null when fewer files win); a distributed top-k finds it.
+        nth = (winners.select("_winner").orderBy(F.col("_winner").asc())
+               .offset(limit - 1).limit(1).scalar())
+        deferred = ~F.col("_error") & F.coalesce(F.col("_walk") > nth, F.lit(False))
     earlier_import = F.col("_winner").isNotNull() & (F.col("_winner") < F.col("_walk"))
     outcome = (F.when(F.col("_error"), F.lit("error"))
                .when(deferred, F.lit("deferred"))

@@ -38,12 +38,15 @@ def json_masker(site: rd.Site):
     literal = rd.literal_rules(site)
     patterns = rd.pattern_rules(site)
     words = tuple(rd.SENSITIVE_KEY_WORDS)
+    cache = {}  # compiled patterns, filled once per Python worker
 
     def mask_json(text):
         import json
         import re
 
-        compiled = [(re.compile(p, re.ASCII), r) for p, r in patterns]
+        compiled = cache.get("rules")
+        if compiled is None:
+            compiled = cache.setdefault("rules", [(re.compile(p, re.ASCII), r) for p, r in patterns])
 
         def redact(s):
             for search, repl in literal:
