@@ -29,14 +29,14 @@ def import_log_lines(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=30, o
 
 
 def parse_php_lines(spark, tables_dir, as_of=REPORT_CLOCK):
-    lines = loglines.distinct_lines(_t(spark, tables_dir).log_lines)
-    return loglines.parse_lines(lines, as_of, shapes=("php",)).select(*loglines.RECORD_COLUMNS)
+    lines = _t(spark, tables_dir).log_lines.select("line_id", "value")
+    return loglines.parse_lines(lines, as_of, shapes=("php",)).select(*loglines.RECORD_COLUMNS).distinct()
 
 
 def parse_bracket_lines(spark, tables_dir, as_of=REPORT_CLOCK):
-    lines = loglines.distinct_lines(_t(spark, tables_dir).log_lines)
+    lines = _t(spark, tables_dir).log_lines.select("line_id", "value")
     return loglines.parse_lines(lines, as_of, shapes=("app", "level")).select(
-        "line_id", "ts", "ts_parsed", "severity", "message", "context")
+        "line_id", "ts", "ts_parsed", "severity", "message", "context").distinct()
 
 
 def classify_severity(spark, tables_dir):
