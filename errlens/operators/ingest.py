@@ -73,6 +73,24 @@ def unseen_files(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(seen, cond, "left_anti")
 
 
+def ledger_drift(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """State of every ledger row against the files present now.
+
+    ``vanished``: no file has the path; ``rotated``: the file's identity
+    changed; ``grown``/``shrunk``: same identity, size above/below the offset
+    read; ``unchanged`` otherwise. Files never looked at are not listed.
+    """
+    files = raw.select("path", ex.file_identity("file_id", "mtime").alias("identity"), "length")
+    j = ledger.join(files, "path", "left")
+    state = (F.when(F.col("identity").isNull() & F.col("length").isNull(), F.lit("vanished"))
+             .when(F.col("identity") != F.col("file_id"), F.lit("rotated"))
+             .when(F.col("length") > F.col("last_offset"), F.lit("grown"))
+             .when(F.col("length") < F.col("last_offset"), F.lit("shrunk"))
+             .otherwise(F.lit("unchanged")))
+    return j.select("path", "file_id", F.col("identity").alias("current_id"), "last_offset",
+                    F.col("length").alias("current_length"), state.alias("state"))
+
+
 def stored_codes(occ: DataFrame) -> DataFrame:
     return occ.select("code").filter(F.col("code").isNotNull()).distinct()
 

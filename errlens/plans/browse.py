@@ -177,6 +177,11 @@ def keep_newest(spark, tables_dir, as_of=REPORT_CLOCK, days=30, n=10000):
     return retention.keep_newest(occ, n).select("id", "rank")
 
 
+def retention_report(spark, tables_dir, as_of=REPORT_CLOCK, days=30, max_rows=10000):
+    """Rows the scheduled cleanup deletes by age and by count, and the rows kept."""
+    return retention.retention_counts(_t(spark, tables_dir).occurrences.select("ts"), days, max_rows, as_of)
+
+
 def delete_occurrences(spark, tables_dir, out_dir=None):
     """Delete the analyzed occurrences, drop orphaned types, write both tables."""
     t = _t(spark, tables_dir)

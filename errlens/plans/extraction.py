@@ -60,6 +60,13 @@ def unseen_files(spark, tables_dir):
     return ingest.unseen_files(t.raw_files, t.ledger).select("path", "code")
 
 
+def ledger_drift(spark, tables_dir):
+    """Every ledger row with the state of its file now: vanished, rotated,
+    grown, shrunk or unchanged."""
+    t = _t(spark, tables_dir)
+    return ingest.ledger_drift(t.raw_files.select("path", "file_id", "mtime", "length"), t.ledger)
+
+
 def drop_known_codes(spark, tables_dir):
     t = _t(spark, tables_dir)
     return ingest.drop_known_codes(ex.parse_error_files(t.raw_files), t.occurrences).select("path", "code")
