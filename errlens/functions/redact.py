@@ -119,11 +119,11 @@ def mask_session(c) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
+IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
 _H = r"[0-9A-Fa-f]{1,4}"
 # Eight groups, or fewer with one '::' standing for at least one zero group.
 IPV6 = (rf"^(?:{_H}(?::{_H}){{7}}"
-        rf"|(?:{_H}(?::{_H}){{0,6}})?::(?:{_H}(?::{_H}){{0,6}})?)$")
+        rf"|(?:{_H}(?::{_H}){{0,6}})?::(?:{_H}(?::{_H}){{0,6}})?)\z")
 
 
 def mask_ip(c) -> Column:

@@ -228,3 +228,40 @@ def scrub_args(stack):
             out.append("(" + inner + ")")
         i = k + 1
     return "".join(out)
+
+
+def merge_types(types_rows, records):
+    """Fold records (dicts of parse_file plus mtime) into error-type rows."""
+    out = {t["fingerprint"]: dict(t) for t in types_rows}
+    by_fp = {}
+    for r in records:
+        by_fp.setdefault(r["fingerprint"], []).append(r)
+    for fp, recs in by_fp.items():
+        lo = min(r["ts"] for r in recs)
+        hi = max(r["ts"] for r in recs)
+        if fp in out:
+            t = out[fp]
+            t["occurrence_count"] += len(recs)
+            t["first_seen"] = lo if t["first_seen"] is None else min(t["first_seen"], lo)
+            t["last_seen"] = hi if t["last_seen"] is None else max(t["last_seen"], hi)
+        else:
+            first = min(recs, key=lambda r: (-r["mtime"].timestamp(), r["path"].rsplit("/", 1)[-1], r["path"]))
+            f = first["file"]
+            if f is not None and len(f) > 500:
+                f = "..." + f[-497:]
+            out[fp] = {"fingerprint": fp, "stack": first["stack"], "file": f, "line": first["line"],
+                       "severity": "error", "first_seen": lo, "last_seen": hi, "occurrence_count": len(recs),
+                       "ignored": False, "ignored_at": None, "ignored_by": None, "note": None}
+    return out
+
+
+
+
+def redact(text, literal, patterns):
+    if text is None:
+        return None
+    for search, repl in literal:
+        text = text.replace(search, repl)
+    for pat, repl in patterns:
+        text = re.sub(pat, lambda _m, r=repl: r, text, flags=re.A)
+    return text

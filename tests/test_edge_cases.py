@@ -284,3 +284,14 @@ def test_search_term_wildcards(spark):
     assert got == ["KA_1", "kax1", "ka\\1"]
     assert df.filter(tx.contains_term("code", "a\\1")).count() == 1
     assert df.filter(F.col("code").isNull() & tx.contains_term("code", "x")).count() == 0
+
+
+def test_keep_newest_breaks_ties_by_id_and_keeps_all_when_short(spark):
+    t = dt.datetime(2024, 1, 29, 10, 0, 0)
+    rows = [(1, t), (2, t), (3, t), (4, t - dt.timedelta(days=2)), (5, t + dt.timedelta(days=1))]
+    occ = spark.createDataFrame(rows, "id BIGINT, ts TIMESTAMP_NTZ")
+    got = [(r["id"], r["rank"]) for r in retention.keep_newest(occ, 3).orderBy("rank").collect()]
+    assert got == [(5, 1), (3, 2), (2, 3)]
+    assert sorted(r["id"] for r in retention.keep_newest(occ, 3, rank_col=None).collect()) == [2, 3, 5]
+    assert retention.keep_newest(occ, 10).count() == 5
+    assert retention.keep_newest(occ, 0, rank_col=None).count() == 5
