@@ -20,8 +20,8 @@ The walk is order-dependent but needs no loop: per code, the first candidate
 file that can be imported, and later files of that code are known codes. The
 ``limit``-th winner in walk order is the cutoff; everything after it is
 deferred. Winners come from an aggregation (partial aggregation absorbs a hot
-code) and the cutoff from a distributed top-k evaluated as a scalar subquery
-of the same plan.
+code); the cutoff from per-day counts of the winners and a top-k within the
+one day that holds it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from errlens.functions import text as tx
 from errlens.functions.times import ntz, ntz_minus
 from errlens.operators import extract as ex
-from errlens.operators.ranking import global_rank, top_k
+from errlens.operators.ranking import global_rank, nth_row, top_k
 from errlens.session import shared_dir
 from errlens.schemas import ERROR_TYPE_COLUMNS, LEDGER_COLUMNS, OCCURRENCE_COLUMNS
 
@@ -47,9 +47,11 @@ LEDGER_OUTCOMES = ["known_code", "empty", "expired", "imported"]
 
 
 def walk_key() -> Column:
-    """Ascending sort key of the walk: newest mtime first, then base name, then path."""
+    """Ascending sort key of the walk: newest mtime first, then base name, then
+    path (unique, so the order is total); ``mtime`` rides along for bucketing."""
     newest_first = -F.unix_micros(F.col("mtime").cast("timestamp"))
-    return F.struct(newest_first.alias("k1"), F.col("base").alias("k2"), F.col("path").alias("k3"))
+    return F.struct(newest_first.alias("k1"), F.col("base").alias("k2"), F.col("path").alias("k3"),
+                    F.col("mtime").alias("mtime"))
 
 
 def walk_order() -> list[Column]:
@@ -140,11 +142,16 @@ def import_outcomes(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of,
     elif limit <= 0:
         deferred = ~F.col("_error")
     else:
-        # The limit-th winner in walk order, as a scalar subquery of this same
-        # plan (null when fewer files win); a distributed top-k finds it.
-        nth = (winners.select("_winner").orderBy(F.col("_winner").asc())
-               .offset(limit - 1).limit(1).scalar())
-        deferred = ~F.col("_error") & F.coalesce(F.col("_walk") > nth, F.lit(False))
+        # The limit-th winner in walk order (newest mtime first).
+        nth = nth_row(winners.select("_winner", F.col("_winner.mtime").alias("mtime")), "mtime",
+                      [F.col("_winner").asc()], limit)
+        if nth is None:
+            deferred = F.lit(False)
+        else:
+            w = nth["_winner"]
+            cut = F.struct(F.lit(w["k1"]).alias("k1"), F.lit(w["k2"]).alias("k2"), F.lit(w["k3"]).alias("k3"))
+            walk = F.struct(F.col("_walk.k1"), F.col("_walk.k2"), F.col("_walk.k3"))
+            deferred = ~F.col("_error") & F.coalesce(walk > cut, F.lit(False))
     earlier_import = F.col("_winner").isNotNull() & (F.col("_winner") < F.col("_walk"))
     outcome = (F.when(F.col("_error"), F.lit("error"))
                .when(deferred, F.lit("deferred"))
@@ -177,9 +184,18 @@ def import_report(outcomes: DataFrame, limit: int | None = DEFAULT_IMPORT_LIMIT)
 
 
 def cap_import(raw: DataFrame, limit: int = DEFAULT_IMPORT_LIMIT) -> DataFrame:
-    """The newest ``limit`` importable files (non-null mtime and content), ranked."""
+    """The newest ``limit`` importable files (non-null mtime and content), ranked.
+
+    The ``limit``-th file in walk order is found first; the files up to it are
+    a filter, and only those (at most ``limit``) are ranked.
+    """
     files = (qualifying_files(raw).filter(F.col("mtime").isNotNull() & F.col("content").isNotNull())
-             .select("path", "base", "mtime"))
+             .select("path", "base", "mtime").withColumn("_walk", walk_key()))
+    nth = nth_row(files, "mtime", [F.col("_walk").asc()], limit)
+    if nth is not None:
+        w = nth["_walk"]
+        cut = F.struct(F.lit(w["k1"]).alias("k1"), F.lit(w["k2"]).alias("k2"), F.lit(w["k3"]).alias("k3"))
+        files = files.filter(F.struct(F.col("_walk.k1"), F.col("_walk.k2"), F.col("_walk.k3")) <= cut)
     return top_k(files, ex.import_order(), limit).select("path", "rank")
 
 

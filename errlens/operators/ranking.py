@@ -54,6 +54,32 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return joined.withColumn(rank_col, (local + F.col("_before") + 1).cast("long")).drop("_gid", "_pid", "_before")
 
 
+def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_first: bool = True):
+    """Row ``n`` (from 1) of ``order``, whose leading key is ``time_col``
+    (descending when ``newest_first``), or None when there are fewer rows.
+
+    Per-day counts (one row per day) locate the day that holds the row, and a
+    top-k over that day's rows alone finds it, so the final merge of the top-k
+    never sees more than one day. Two one-row results reach the driver.
+    """
+    day = F.to_date(time_col)
+    rows = df.filter(F.col(time_col).isNotNull())
+    per_day = rows.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    day_order = F.col("_day").desc() if newest_first else F.col("_day").asc()
+    earlier = Window.orderBy(day_order).rowsBetween(Window.unboundedPreceding, -1)
+    days = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    hit = days.filter((F.col("_before") < n) & (F.col("_before") + F.col("_n") >= n)).first()
+    if hit is None:
+        return None
+    return (rows.filter(day == F.lit(hit["_day"])).orderBy(*order)
+            .offset(n - hit["_before"] - 1).limit(1).first())
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime, exact to the microsecond."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def first_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of a total order with their rank (``n`` of 0 or None keeps all)."""
     if n and n <= TOP_K_LIMIT:
