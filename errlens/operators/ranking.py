@@ -78,11 +78,3 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a Python datetime, exact to the microsecond."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-
-def first_n(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows of a total order with their rank (``n`` of 0 or None keeps all)."""
-    if n and n <= TOP_K_LIMIT:
-        return top_k(df, order, n, rank_col, rank_type="long")
-    ranked = global_rank(df, order, rank_col)
-    return ranked.filter(F.col(rank_col) <= n) if n else ranked
