@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
         # A single-machine session: every task runs here, so a fresh local
         # folder is shared by all of them.
         value = tempfile.mkdtemp(prefix="errlens-")
-        spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
