@@ -123,3 +123,24 @@ def test_backfill_imports_each_code_once_as_one_unlimited_import(spark):
     assert len(imported) == len(set(imported))
     assert set(imported) == want_codes
     assert max(r["runs"] for r in got) >= 2
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_recent_failing_files_from_raw(spark, folder):
+    from errlens.plans import reports
+
+    start = AS_OF - dt.timedelta(days=7)
+    per_file = {}
+    for r in parsed_records(folder):
+        if r["ts"] >= start and r["file"]:
+            cnt, latest, msgs = per_file.get(r["file"], (0, r["ts"], set()))
+            msgs.add(r["message"])
+            per_file[r["file"]] = (cnt + 1, max(latest, r["ts"]), msgs)
+    order = sorted(per_file, key=lambda f: (-per_file[f][1].timestamp(), -per_file[f][0], f))[:10]
+    want = []
+    for rank, f in enumerate(order, start=1):
+        cnt, latest, msgs = per_file[f]
+        samples = [m if len(m) <= 120 else m[:120] + "..." for m in sorted(msgs)[:5]]
+        want.append((rank, f, cnt, latest, "\n".join(samples)))
+    got = [tuple(r) for r in reports.recent_failing_files_from_raw(spark, tables(folder)).orderBy("rank").collect()]
+    assert got == want
