@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from errlens.functions import text as tx
 from errlens.functions.times import ntz, ntz_minus
 from errlens.operators import extract as ex
-from errlens.operators.ranking import global_rank, nth_row, top_k
+from errlens.operators.ranking import global_rank, nth_row, prefix_count, top_k
 from errlens.session import shared_dir
 from errlens.schemas import ERROR_TYPE_COLUMNS, LEDGER_COLUMNS, OCCURRENCE_COLUMNS
 
@@ -122,7 +122,7 @@ def _flags(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of, retention_d
 def import_outcomes(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of,
                     retention_days: int = DEFAULT_RETENTION_DAYS,
                     limit: int | None = DEFAULT_IMPORT_LIMIT, with_rank: bool = False,
-                    materialize: bool = True) -> DataFrame:
+                    materialize: bool = True, keep_walk: bool = False) -> DataFrame:
     """Per qualifying file: ``path, code, outcome`` (and ``rank`` in the walk).
 
     Also carries ``mtime``, ``length``, ``identity`` and ``base`` for the ledger
@@ -165,7 +165,31 @@ def import_outcomes(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of,
         walked = global_rank(out.filter(F.col("_walk").isNotNull()), walk_order(), "rank")
         errors = out.filter(F.col("_walk").isNull()).withColumn("rank", F.lit(None).cast("long"))
         out = walked.unionByName(errors)
-    return out.drop("_walk")
+    return out if keep_walk else out.drop("_walk")
+
+
+def backfill_outcomes(raw: DataFrame, occ: DataFrame, as_of, retention_days: int = DEFAULT_RETENTION_DAYS,
+                      limit: int = DEFAULT_IMPORT_LIMIT) -> DataFrame:
+    """Final outcome and settling run of every qualifying file when limited
+    runs repeat, from an empty ledger, until one imports nothing.
+
+    No run needs to be executed. Each run imports the next ``limit`` winners in
+    walk order and settles every file up to its cutoff, so a file settles in
+    run ``w // limit + 1``, where ``w`` counts the winners strictly before it,
+    with the outcome it has in one unlimited walk. Files with a null time or
+    content are errors in every run, so they settle in the last run: one past
+    the last run that imports.
+    """
+    empty_ledger = raw.sparkSession.createDataFrame([], "path STRING, file_id STRING, last_offset BIGINT")
+    walked = import_outcomes(raw, empty_ledger, occ, as_of, retention_days, limit=None, keep_walk=True)
+    winners = walked.filter(F.col("outcome") == "imported").count()
+    last_run = -(-winners // limit) + 1
+    ok = walked.filter(F.col("_walk").isNotNull()).withColumn("_win", F.col("outcome") == "imported")
+    counted = prefix_count(ok, walk_order(), "_win", "_before")
+    settled = counted.withColumn("runs", (F.floor(F.col("_before") / limit) + 1).cast("int"))
+    errors = walked.filter(F.col("_walk").isNull()).withColumn("runs", F.lit(last_run).cast("int"))
+    cols = ["path", "code", "outcome", "runs", "mtime", "length", "identity", "base"]
+    return settled.select(*cols).unionByName(errors.select(*cols))
 
 
 def import_report(outcomes: DataFrame, limit: int | None = DEFAULT_IMPORT_LIMIT) -> DataFrame:

@@ -78,3 +78,26 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a Python datetime, exact to the microsecond."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def prefix_count(df: DataFrame, order: list[Column], flag_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: how many rows strictly before each row in ``order``
+    (which must be total) have ``flag_col`` true.
+
+    The distributed prefix sum: a range-partitioned sort frozen by a
+    checkpoint, per-partition flag counts (one row per partition) turned into
+    offsets, and a running count inside each partition.
+    """
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_gid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    pid = F.shiftright(F.col("_gid"), _PARTITION_BITS)
+    flag = F.col(flag_col).cast("long")
+    per_part = tagged.groupBy(pid.alias("_pid")).agg(F.sum(flag).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy("_gid").rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(flag).over(inside), F.lit(0))
+    # One row per partition: its size is bounded by the partition count.
+    return (tagged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, (F.col("_off") + local).cast("long"))
+            .drop("_gid", "_pid", "_off"))

@@ -144,3 +144,10 @@ def test_recent_failing_files_from_raw(spark, folder):
         want.append((rank, f, cnt, latest, "\n".join(samples)))
     got = [tuple(r) for r in reports.recent_failing_files_from_raw(spark, tables(folder)).orderBy("rank").collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("folder,limit", [("sf0.01", 100), ("odd", 37)])
+def test_backfill_closed_form_equals_runs(spark, folder, limit):
+    fast = {r["path"]: tuple(r) for r in importer.backfill_error_files(spark, tables(folder), limit=limit).collect()}
+    slow = {r["path"]: tuple(r) for r in importer.backfill_by_runs(spark, tables(folder), limit=limit).collect()}
+    assert fast == slow
