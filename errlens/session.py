@@ -46,3 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/errlens/{job}/{uuid.uuid4().hex}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) when the
+    session uses Spark's default in-memory store; state that grows with the
+    input (one key per line id or per code) would otherwise live on the heap.
+    A restarted query keeps the store recorded in its checkpoint."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+    return spark
