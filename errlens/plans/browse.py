@@ -105,7 +105,7 @@ def export_occurrences_json(spark, tables_dir, out_dir=None):
     from errlens.sources.sinks import export_json
 
     rows = export_rows(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "export_json")
+    out_dir = new_run_dir(spark, "export_json", out_dir)
     path = export_json(rows, f"{out_dir}/occurrences.json")
     schema = ("id BIGINT, ts STRING, severity STRING, message STRING, file STRING, line INT, code STRING, "
               "user_id BIGINT, session_id STRING, ip_address STRING, user_agent_hash STRING, context STRING, "
@@ -119,7 +119,7 @@ def export_occurrences_csv(spark, tables_dir, out_dir=None):
     from errlens.sources.sinks import export_csv
 
     t = _t(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "export_csv")
+    out_dir = new_run_dir(spark, "export_csv", out_dir)
     path = export_csv(t.occurrences, f"{out_dir}/occurrences.csv")
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -187,7 +187,7 @@ def delete_occurrences(spark, tables_dir, out_dir=None):
     t = _t(spark, tables_dir)
     occ = t.occurrences
     kept, kept_types = retention.delete_occurrences(occ, t.error_types, occ.filter("analyzed").select("id"))
-    out_dir = out_dir or new_run_dir(spark, "delete")
+    out_dir = new_run_dir(spark, "delete", out_dir)
     path = write_occurrences(kept, f"{out_dir}/occurrences")
     write_table(kept_types, f"{out_dir}/error_types.parquet")
     return read_with_schema(spark, path, schemas.OCCURRENCES).select("id", "fingerprint")
@@ -198,7 +198,7 @@ def change_retention(spark, tables_dir, as_of=REPORT_CLOCK, old_days=30, new_day
     t = _t(spark, tables_dir)
     occ, types, ledger = retention.change_retention(t.occurrences, t.error_types, t.ledger, old_days, new_days,
                                                     as_of)
-    out_dir = out_dir or new_run_dir(spark, "retention_change")
+    out_dir = new_run_dir(spark, "retention_change", out_dir)
     path = write_occurrences(occ, f"{out_dir}/occurrences")
     write_table(types, f"{out_dir}/error_types.parquet")
     write_table(ledger, f"{out_dir}/ledger.parquet")
@@ -210,7 +210,7 @@ def reset_tables(spark, tables_dir, scope="all", out_dir=None):
     t = _t(spark, tables_dir)
     tables = {"occurrences": t.occurrences, "error_types": t.error_types, "ledger": t.ledger}
     after = retention.reset_tables(tables, scope)
-    out_dir = out_dir or new_run_dir(spark, "reset")
+    out_dir = new_run_dir(spark, "reset", out_dir)
     counts = None
     for name in ["occurrences", "error_types", "ledger"]:
         path = write_table(after[name], f"{out_dir}/{name}.parquet")

@@ -102,7 +102,7 @@ def append_occurrences(spark, tables_dir, as_of=REPORT_CLOCK, out_dir=None):
     t = _t(spark, tables_dir)
     occ = t.occurrences
     new_rows = ingest.to_occurrences(ex.parse_error_files(t.raw_files), occ, as_of)
-    out_dir = out_dir or new_run_dir(spark, "append")
+    out_dir = new_run_dir(spark, "append", out_dir)
     path = write_occurrences(new_rows, f"{out_dir}/batch_id=1")
     from errlens.schemas import OCCURRENCE_COLUMNS
     return occ.select(*OCCURRENCE_COLUMNS).unionByName(

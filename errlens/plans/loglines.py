@@ -22,7 +22,7 @@ def import_log_lines(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=30, o
     """Parse the log lines, drop old and unparseable ones, and append the
     records to the occurrences as their own day-partitioned batch."""
     t = _t(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "log_import")
+    out_dir = new_run_dir(spark, "log_import", out_dir)
     recs = materialize(loglines.parse_log_lines(t.log_lines, as_of, retention_days), f"{out_dir}/records.parquet")
     write_occurrences(ingest.to_occurrences(recs, t.occurrences, as_of), f"{out_dir}/occurrences_batch/batch_id=1")
     return recs

@@ -43,9 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/errlens/{job}/{uuid.uuid4().hex}"
+def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of ``job``: under ``parent`` when given, else
+    under the shared folder. Runs only ever write inside their own new folder,
+    so nothing that existed before is replaced."""
+    base = parent.rstrip("/") if parent else f"{shared_dir(spark)}/errlens"
+    return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -39,9 +39,9 @@ def csv_rows(rows: DataFrame) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Write CSV part files with a header; values are kept exactly (no
+    """Write CSV part files with a header to the new path ``path``; values are kept exactly (no
     trimming), quotes are doubled and empty values stay empty."""
-    (csv_rows(rows).write.mode("overwrite")
+    (csv_rows(rows).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -57,6 +57,6 @@ def with_text_times(rows: DataFrame) -> DataFrame:
 
 
 def export_json(rows: DataFrame, path: str) -> str:
-    """Write JSON Lines part files with every column present, nulls included."""
-    with_text_times(rows).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write JSON Lines part files to the new path ``path``, every column present, nulls included."""
+    with_text_times(rows).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path
