@@ -32,6 +32,7 @@ def browse_occurrences(spark, tables_dir, severity="error", term="not found", of
 
 
 def browse_total(spark, tables_dir, severity="error", term="not found"):
+    """Number of rows behind the list page: visible, of the severity, matching the term."""
     t = _t(spark, tables_dir)
     _page, total = browse.browse_occurrences(t.occurrences, t.error_types, severity=severity, term=term)
     return total
@@ -39,35 +40,42 @@ def browse_total(spark, tables_dir, severity="error", term="not found"):
 
 def filter_occurrences(spark, tables_dir, severity="error", start="2026-01-01 00:00:00",
                        end="2026-01-10 23:59:59", analyzed=False, user_id=None):
+    """Ids of occurrences matching the severity, time-range and analyzed filters."""
     t = _t(spark, tables_dir)
     return browse.filter_occurrences(t.occurrences, severity=severity, start=start, end=end,
                                      analyzed=analyzed, user_id=user_id).select("id")
 
 
 def search_occurrences(spark, tables_dir, term="sqlstate[42s02]"):
+    """Ids of occurrences whose message, file or code contains a term, ignoring case."""
     return browse.search_occurrences(_t(spark, tables_dir).occurrences, term).select("id")
 
 
 def filter_by_code(spark, tables_dir, term="ka_1"):
+    """Ids of occurrences whose code contains a term, ignoring case."""
     return browse.filter_by_code(_t(spark, tables_dir).occurrences, term).select("id")
 
 
 def list_view(spark, tables_dir):
+    """Display form of every occurrence for the list, with its hidden flag."""
     t = _t(spark, tables_dir)
     return browse.list_view(t.occurrences, t.error_types)
 
 
 def visible_occurrences(spark, tables_dir):
+    """Occurrences whose error type is not ignored, with the ignore flag."""
     t = _t(spark, tables_dir)
     return browse.visible_occurrences(t.occurrences, t.error_types).select("id", "fingerprint", "error_ignored")
 
 
 def page_occurrences(spark, tables_dir, order="file", direction="ASC", offset=100, limit=50):
+    """One page of occurrences in a chosen sort order."""
     occ = _t(spark, tables_dir).occurrences.select("id", "ts", "code", "severity", "message", "file", "line")
     return browse.page_occurrences(occ, order, direction, offset, limit).select("rank", "id", "file")
 
 
 def count_occurrences(spark, tables_dir, term="database", analyzed=False):
+    """Pager count: visible, unanalyzed occurrences matching the search term."""
     t = _t(spark, tables_dir)
     return browse.count_occurrences(t.occurrences, t.error_types, term=term, analyzed=analyzed)
 
@@ -80,21 +88,25 @@ def lookup_occurrences(spark, tables_dir):
 
 
 def with_full_content(spark, tables_dir):
+    """Fullest text of every occurrence: its error file, else its type's stack, else its message."""
     t = _t(spark, tables_dir)
     return browse.with_full_content(t.occurrences, t.error_types, t.raw_files).select(
         "id", "content", "file_available", "content_bytes")
 
 
 def fingerprints_for_codes(spark, tables_dir):
+    """One fingerprint per incident code, for triage actions chosen by code."""
     return browse.fingerprints_for_codes(_t(spark, tables_dir).occurrences)
 
 
 def label_users(spark, tables_dir):
+    """Readable user label of every occurrence."""
     t = _t(spark, tables_dir)
     return browse.label_users(t.occurrences, t.app_users)
 
 
 def export_rows(spark, tables_dir):
+    """Every occurrence with its type's stack and ignore flag, ranked newest first, for export."""
     t = _t(spark, tables_dir)
     return browse.export_rows(t.occurrences, t.error_types)
 
@@ -126,6 +138,7 @@ def export_occurrences_csv(spark, tables_dir, out_dir=None):
 
 
 def unanalyzed_by_type(spark, tables_dir):
+    """Triage queue: unanalyzed occurrences and latest time per visible error type."""
     t = _t(spark, tables_dir)
     return browse.unanalyzed_by_type(t.occurrences, t.error_types)
 
@@ -144,7 +157,8 @@ def ignore_error_types(spark, tables_dir, as_of=REPORT_CLOCK, file_part="/Chat/"
 def unignore_error_types(spark, tables_dir):
     """Unignore the ignored types that carry no note (null or blank)."""
     types = _t(spark, tables_dir).error_types
-    chosen = types.filter(F.col("ignored") & (F.col("note").isNull() | F.col("note").rlike(r"^\s*$"))).select("fingerprint")
+    blank_note = F.col("note").isNull() | F.col("note").rlike(r"^\s*$")
+    chosen = types.filter(F.col("ignored") & blank_note).select("fingerprint")
     return triage.unignore_types(types, chosen).select("fingerprint", "ignored", "ignored_at", "ignored_by", "note")
 
 
@@ -155,24 +169,29 @@ def mark_analyzed(spark, tables_dir):
 
 
 def drop_orphan_types(spark, tables_dir):
+    """Error types that at least one stored occurrence still refers to."""
     t = _t(spark, tables_dir)
     return triage.drop_orphan_types(t.error_types, t.occurrences).select("fingerprint", "occurrence_count", "ignored")
 
 
 def ignored_types_report(spark, tables_dir):
+    """Ignored error types with the number of stored rows they hide, newest ignore first."""
     t = _t(spark, tables_dir)
     return triage.ignored_types_report(t.error_types, t.occurrences)
 
 
 def expire_by_age(spark, tables_dir, as_of=REPORT_CLOCK, days=30):
+    """Ids of the occurrences the age retention keeps."""
     return retention.expire_by_age(_t(spark, tables_dir).occurrences, days, as_of).select("id")
 
 
 def drop_expired(spark, tables_dir, as_of=REPORT_CLOCK, days=30):
+    """Occurrences inside the retention period (id and time); older ones are dropped."""
     return retention.expire_by_age(_t(spark, tables_dir).occurrences, days, as_of).select("id", "ts")
 
 
 def keep_newest(spark, tables_dir, as_of=REPORT_CLOCK, days=30, n=10000):
+    """Ids and ranks of the newest rows the count retention keeps, after age retention."""
     occ = retention.expire_by_age(_t(spark, tables_dir).occurrences.select("id", "ts"), days, as_of)
     return retention.keep_newest(occ, n).select("id", "rank")
 

@@ -23,10 +23,12 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def scan_error_files(spark, tables_dir):
+    """The error files that qualify for import, with code, size, time and identity."""
     return ex.scan_error_files(_t(spark, tables_dir).raw_files)
 
 
 def cap_content(spark, tables_dir, max_bytes=tx.CONTENT_CAP_BYTES):
+    """Each error file's content cut to its first 100 KiB, with the cut length and whether it was cut."""
     return ex.cap_content(_t(spark, tables_dir).raw_files, max_bytes)
 
 
@@ -36,26 +38,31 @@ def _texts(spark, tables_dir):
 
 
 def strip_request_data(spark, tables_dir):
+    """Each error file's stack: the text before the request dump, and the marker that cut it."""
     stack, marker = ex.strip_request_data("text")
     return _texts(spark, tables_dir).select("path", stack.alias("stack"), marker.alias("marker"))
 
 
 def locate_source(spark, tables_dir):
+    """Failing source file and line of each error file."""
     file, line = ex.locate_source("text")
     return _texts(spark, tables_dir).select("path", file.alias("file"), line.alias("line"))
 
 
 def fingerprint_errors(spark, tables_dir):
+    """SHA-256 fingerprint of each error file's stack, the key that groups identical errors."""
     stack, _ = ex.strip_request_data("text")
     return _texts(spark, tables_dir).select("path", ex.fingerprint(stack).alias("fingerprint"))
 
 
 def parse_error_files(spark, tables_dir):
+    """One occurrence record per non-empty qualifying error file."""
     recs = ex.parse_error_files(_t(spark, tables_dir).raw_files)
     return recs.select("path", "code", "ts", "severity", "message", "stack", "file", "line", "fingerprint")
 
 
 def unseen_files(spark, tables_dir):
+    """Qualifying error files the ledger does not mark as read in full."""
     t = _t(spark, tables_dir)
     return ingest.unseen_files(t.raw_files, t.ledger).select("path", "code")
 
@@ -68,16 +75,19 @@ def ledger_drift(spark, tables_dir):
 
 
 def drop_known_codes(spark, tables_dir):
+    """Parsed error files whose code is not stored yet, one per code, first in import order."""
     t = _t(spark, tables_dir)
     return ingest.drop_known_codes(ex.parse_error_files(t.raw_files), t.occurrences).select("path", "code")
 
 
 def cap_import(spark, tables_dir, limit=ingest.DEFAULT_IMPORT_LIMIT):
+    """The newest files one import run admits (1,000 by default), ranked in import order."""
     return ingest.cap_import(_t(spark, tables_dir).raw_files, limit)
 
 
 def import_outcomes(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest.DEFAULT_RETENTION_DAYS,
                     limit=ingest.DEFAULT_IMPORT_LIMIT):
+    """Outcome and walk position of every qualifying file for one import run, before writing."""
     t = _t(spark, tables_dir)
     out = ingest.import_outcomes(t.raw_files, t.ledger, t.occurrences, as_of, retention_days, limit,
                                  with_rank=True)
@@ -86,12 +96,14 @@ def import_outcomes(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest
 
 def import_report(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest.DEFAULT_RETENTION_DAYS,
                   limit=ingest.DEFAULT_IMPORT_LIMIT):
+    """Counters of one import run: imported, skipped, errors, total, success, limit reached."""
     t = _t(spark, tables_dir)
     out = ingest.import_outcomes(t.raw_files, t.ledger, t.occurrences, as_of, retention_days, limit)
     return ingest.import_report(out, limit)
 
 
 def merge_error_types(spark, tables_dir):
+    """Error types after folding in every parsed error file: new types, counts, first and last seen."""
     t = _t(spark, tables_dir)
     return ingest.merge_error_types(t.error_types, ex.parse_error_files(t.raw_files))
 
@@ -111,6 +123,7 @@ def append_occurrences(spark, tables_dir, as_of=REPORT_CLOCK, out_dir=None):
 
 def update_ledger(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=ingest.DEFAULT_RETENTION_DAYS,
                   limit=ingest.DEFAULT_IMPORT_LIMIT):
+    """The ledger after one import run: files looked at upserted, others kept."""
     t = _t(spark, tables_dir)
     out = ingest.import_outcomes(t.raw_files, t.ledger, t.occurrences, as_of, retention_days, limit)
     return ingest.update_ledger(t.ledger, out, as_of)

@@ -29,20 +29,24 @@ def import_log_lines(spark, tables_dir, as_of=REPORT_CLOCK, retention_days=30, o
 
 
 def parse_php_lines(spark, tables_dir, as_of=REPORT_CLOCK):
+    """PHP error-log lines parsed into time, severity, message, file and line."""
     lines = _t(spark, tables_dir).log_lines.select("line_id", "value")
     return loglines.parse_lines(lines, as_of, shapes=("php",)).select(*loglines.RECORD_COLUMNS).distinct()
 
 
 def parse_bracket_lines(spark, tables_dir, as_of=REPORT_CLOCK):
+    """'[time] message' and '[time]level: message' log lines parsed."""
     lines = _t(spark, tables_dir).log_lines.select("line_id", "value")
     return loglines.parse_lines(lines, as_of, shapes=("app", "level")).select(
         "line_id", "ts", "ts_parsed", "severity", "message", "context").distinct()
 
 
 def classify_severity(spark, tables_dir):
+    """Each occurrence message labelled with a severity from ranked keyword groups."""
     occ = _t(spark, tables_dir).occurrences
     return occ.select("id", severity_label("message").alias("label"))
 
 
 def normalize_timestamps(spark, tables_dir, as_of=REPORT_CLOCK):
+    """Bracketed time of every log line as a timestamp, flagged when unreadable."""
     return loglines.normalize_timestamps(_t(spark, tables_dir).log_lines, as_of)
