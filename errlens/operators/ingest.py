@@ -93,8 +93,18 @@ def ledger_drift(raw: DataFrame, ledger: DataFrame) -> DataFrame:
                     F.col("length").alias("current_length"), state.alias("state"))
 
 
-def stored_codes(occ: DataFrame) -> DataFrame:
-    return occ.select("code").filter(F.col("code").isNotNull()).distinct()
+def stored_codes(occ: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct stored codes, optionally only those that ``among`` (a frame
+    with a ``code`` column) asks about.
+
+    With ``among``, the fact table is semi-joined with the (usually small)
+    set of asked codes, which Spark broadcasts when its measured size allows,
+    so the fact table is filtered where it is read instead of shuffled whole.
+    """
+    codes = occ.select("code").filter(F.col("code").isNotNull())
+    if among is not None:
+        codes = codes.join(among.select("code").distinct(), "code", "left_semi")
+    return codes.distinct()
 
 
 def _flags(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of, retention_days: int) -> DataFrame:
@@ -102,7 +112,7 @@ def _flags(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of, retention_d
                                          F.col("content").isNull().alias("_no_content"),
                                          ex.is_empty_content("content").alias("_empty"))
     led = ledger.select("path", F.col("file_id").alias("_lid"), F.col("last_offset").alias("_off"))
-    known = stored_codes(occ).withColumn("_stored", F.lit(True))
+    known = stored_codes(occ, files).withColumn("_stored", F.lit(True))
     f = (files.join(led, "path", "left")
          .join(known, "code", "left")
          .withColumn("_error", F.col("mtime").isNull() | F.col("_no_content"))
@@ -225,7 +235,7 @@ def cap_import(raw: DataFrame, limit: int = DEFAULT_IMPORT_LIMIT) -> DataFrame:
 
 def drop_known_codes(records: DataFrame, occ: DataFrame) -> DataFrame:
     """Records whose code is not stored, one per code: the first in import order."""
-    fresh = records.join(stored_codes(occ), "code", "left_anti")
+    fresh = records.join(stored_codes(occ, records), "code", "left_anti")
     firsts = fresh.groupBy("code").agg(F.min(walk_key()).alias("_w")).select("code", F.col("_w.k3").alias("path"))
     return fresh.join(firsts, ["code", "path"], "left_semi")
 
