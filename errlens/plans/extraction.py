@@ -12,7 +12,7 @@ from errlens.operators import extract as ex
 from errlens.operators import ingest
 from errlens.plans.reports import REPORT_CLOCK
 from errlens import schemas
-from errlens.plans.store import materialize, read_with_schema, write_occurrences
+from errlens.plans.store import read_with_schema, write_occurrences
 from errlens.session import new_run_dir, use_utc
 from errlens.sources.tables import Tables
 

@@ -3,7 +3,6 @@ labels and time normalisation."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from errlens.functions.text import classify_severity as severity_label
 from errlens.operators import ingest, loglines

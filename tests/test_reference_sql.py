@@ -1,7 +1,6 @@
 """Each query with reference SQL returns the same rows as DuckDB running it."""
 
 import importlib
-import sys
 
 import pytest
 
