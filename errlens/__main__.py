@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from errlens.plans import browse, extraction, importer, loglines, redaction, reports, streams
+from errlens.plans import browse, exports, extraction, importer, loglines, maintenance, redaction, reports, streams
 
-MODULES = [reports, browse, extraction, importer, loglines, redaction, streams]
+MODULES = [reports, browse, exports, extraction, importer, loglines, maintenance, redaction, streams]
 
 
 def jobs() -> dict:

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from errlens.plans import browse, extraction, loglines, redaction, reports
+from errlens.plans import browse, extraction, loglines, maintenance, redaction, reports
 
 from .conftest import tables
 
@@ -24,8 +24,9 @@ READERS = {
     "browse": (browse, ["browse_occurrences", "filter_occurrences", "search_occurrences", "filter_by_code",
                         "list_view", "visible_occurrences", "page_occurrences", "count_occurrences",
                         "lookup_occurrences", "with_full_content", "fingerprints_for_codes", "label_users",
-                        "unanalyzed_by_type", "ignore_error_types", "unignore_error_types", "mark_analyzed",
-                        "drop_orphan_types", "expire_by_age", "drop_expired", "retention_report"]),
+                        "unanalyzed_by_type"]),
+    "maintenance": (maintenance, ["ignore_error_types", "unignore_error_types", "mark_analyzed",
+                                  "drop_orphan_types", "expire_by_age", "drop_expired", "retention_report"]),
     "extraction": (extraction, ["scan_error_files", "cap_content", "strip_request_data", "locate_source",
                                 "fingerprint_errors", "parse_error_files", "unseen_files", "ledger_drift",
                                 "drop_known_codes", "merge_error_types", "limit_widths", "limit_path_widths"]),
@@ -63,7 +64,7 @@ def test_time_filters_reach_the_scan(spark):
 
 
 def test_ignored_types_are_the_broadcast_side(spark):
-    plan = plan_text(browse.count_occurrences(spark, tables("sf0.001")))
+    plan = plan_text(browse.count_occurrences(spark, tables("sf0.001")))  # list filters hide ignored types
     assert "LeftAnti" in plan
     assert "ReadSchema: struct<fingerprint:string,ignored:boolean>" in plan
     assert os.path.exists(tables("sf0.001"))

@@ -12,8 +12,8 @@ from .conftest import tables
 VIEWS = ["occurrences", "error_types", "raw_files", "ledger", "log_lines", "requests", "app_users"]
 
 # Where each query's runner lives.
-MODULES = ["errlens.plans.reports", "errlens.plans.browse", "errlens.plans.extraction",
-           "errlens.plans.importer", "errlens.plans.loglines", "errlens.plans.redaction"]
+MODULES = ["errlens.plans.reports", "errlens.plans.browse", "errlens.plans.maintenance",
+           "errlens.plans.extraction", "errlens.plans.importer", "errlens.plans.loglines", "errlens.plans.redaction"]
 
 
 def runner(name):
