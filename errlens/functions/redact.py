@@ -81,7 +81,9 @@ def pattern_rules(site: Site) -> list[tuple[str, str]]:
         (r"https?://[^\s'\"<>]+", "[URL]"),
         (r"/[a-zA-Z0-9/._-]*/" + word + r"[a-zA-Z0-9/._-]*", "[APP_PATH]"),
         (r"[A-Z]:\\[a-zA-Z0-9\\._-]*", "[WIN_PATH]"),
-        (r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "[EMAIL]"),
+        # Anchored at the start of a run of address characters: the leftmost match
+        # always starts there, and the anchor spares retries inside long tokens.
+        (r"(?<![a-zA-Z0-9._%+-])[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "[EMAIL]"),
         (r"mysql:host=[^;]+;", "mysql:host=[DB_HOST];"),
         (r"host=[^;]+;", "host=[DB_HOST];"),
         (r"Server at \S+ Port \d+", "Server at [HOSTNAME] Port [PORT]"),
