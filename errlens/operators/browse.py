@@ -179,9 +179,10 @@ def label_users(occ: DataFrame, users: DataFrame) -> DataFrame:
     """'Name (id)' for known users with a name, 'User id' otherwise, '-' for none."""
     named = users.select("user_id", F.col("name").alias("_name"))
     j = occ.join(named, "user_id", "left")
+    uid = F.col("user_id").cast("string")
     label = (F.when(F.col("user_id").isNull() | (F.col("user_id") == 0), F.lit("-"))
-             .when(F.col("_name").isNotNull(), F.concat(F.col("_name"), F.lit(" ("), F.col("user_id").cast("string"), F.lit(")")))
-             .otherwise(F.concat(F.lit("User "), F.col("user_id").cast("string"))))
+             .when(F.col("_name").isNotNull(), F.concat(F.col("_name"), F.lit(" ("), uid, F.lit(")")))
+             .otherwise(F.concat(F.lit("User "), uid)))
     return j.select("id", label.alias("user_label"))
 
 

@@ -71,7 +71,8 @@ def test_per_file_text_steps(spark, folder):
         stack = brute.stack_of(text)
         marker = next((m for m in brute.MARKERS if m in text), None)
         want[r["path"]] = (stack, marker, brute.location(text), hashlib.sha256(stack.encode()).hexdigest())
-    stacks = {r["path"]: (r["stack"], r["marker"]) for r in extraction.strip_request_data(spark, tables(folder)).collect()}
+    stripped = extraction.strip_request_data(spark, tables(folder)).collect()
+    stacks = {r["path"]: (r["stack"], r["marker"]) for r in stripped}
     locs = {r["path"]: (r["file"], r["line"]) for r in extraction.locate_source(spark, tables(folder)).collect()}
     fps = {r["path"]: r["fingerprint"] for r in extraction.fingerprint_errors(spark, tables(folder)).collect()}
     assert stacks == {p: (w[0], w[1]) for p, w in want.items()}
