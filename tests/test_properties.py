@@ -69,3 +69,29 @@ def test_retention_leaves_no_orphan_types(spark):
     assert types.join(used, "fingerprint", "left_anti").count() == 0
     assert used.join(t.error_types.select("fingerprint"), "fingerprint", "left_anti").join(
         types.select("fingerprint"), "fingerprint", "left_semi").count() == 0
+
+
+def test_named_ranges_nest_and_unknown_means_a_week(spark):
+    occ = Tables(spark, tables("sf0.01")).occurrences
+    names = ["today", "yesterday", "last_week", "last_month", "last_3_months"]
+    counts = [stats.within_range(occ, AS_OF, n).count() for n in names]
+    assert counts == sorted(counts)
+    assert stats.within_range(occ, AS_OF, "no_such_range").count() == counts[2]
+
+
+def test_statistics_activity_matches_each_range(spark):
+    occ = Tables(spark, tables("sf0.01")).occurrences
+    spans = {"today": ("2026-01-14 00:00:00", "2026-01-15 00:00:00"),
+             "yesterday": ("2026-01-13 00:00:00", "2026-01-14 00:00:00")}
+    for name, (lo, hi) in spans.items():
+        act = stats.statistics(occ, AS_OF, name)["activity"]
+        assert act.count() == 24
+        want = occ.filter((F.col("ts") >= ntz(lo)) & (F.col("ts") < ntz(hi))).count()
+        assert act.agg(F.sum("cnt")).first()[0] == want
+    for name, days in [("last_week", 7), ("last_month", 30), ("last_3_months", 84)]:
+        act = stats.statistics(occ, AS_OF, name)["activity"]
+        want = occ.filter(F.col("ts") >= ntz_minus(AS_OF, days=days)).count()
+        assert act.agg(F.sum("cnt")).first()[0] == want
+    report = stats.statistics_report(occ, AS_OF, "last_month")
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert sections == {"overview", "activity", "top_files", "file_chart", "severity_distribution", "critical_errors"}
