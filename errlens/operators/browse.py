@@ -191,7 +191,8 @@ def export_rows(occ: DataFrame, types: DataFrame, ids: DataFrame | None = None,
     """Every occurrence column plus ``stack`` and ``error_ignored``, newest first.
 
     ``rank`` is the position in ts-descending, id-descending order over the
-    whole export, computed without a single-task window.
+    whole export, computed without a single-task window: the ``(id, ts)`` keys
+    are ranked on their own and the rank is joined back by id.
     """
     rows = occ if ids is None else occ.join(ids.select("id").distinct(), "id", "left_semi")
     t = types.select("fingerprint", "stack", F.col("ignored").alias("_ignored"))
@@ -200,7 +201,9 @@ def export_rows(occ: DataFrame, types: DataFrame, ids: DataFrame | None = None,
          .select(*OCCURRENCE_COLUMNS, "stack", "error_ignored"))
     if not ranked:
         return j.orderBy(F.col("ts").desc(), F.col("id").desc())
-    return global_rank(j, [F.col("ts").desc(), F.col("id").desc()])
+    # Only the narrow keys are sorted and checkpointed; the rank joins back by id.
+    ranks = global_rank(rows.select("id", "ts"), [F.col("ts").desc(), F.col("id").desc()]).select("id", "rank")
+    return j.join(ranks, "id")
 
 
 def unanalyzed_by_type(occ: DataFrame, types: DataFrame) -> DataFrame:
