@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from errlens.functions import text as tx
 from errlens.functions import times as tm
 from errlens.operators.ranking import top_k
+from errlens.session import shared_dir
 
 FILE_SAMPLE_WIDTH = 120
 CRITICAL_SEVERITIES = ["fatal_error", "parse_error"]
@@ -90,9 +91,17 @@ def top_files(occ: DataFrame, as_of, range_name: str = "last_week", k: int = 10,
 
 
 def recent_failing_files(records: DataFrame, as_of, range_name: str = "last_week", k: int = 10,
-                         samples: int = 5) -> DataFrame:
-    """Top files by latest failure from parsed records: rank, file, cnt, latest, samples."""
-    rows = within_range(records, as_of, range_name).select("file", "ts", "message")
+                         samples: int = 5, materialize: bool = True) -> DataFrame:
+    """Top files by latest failure from parsed records: rank, file, cnt, latest, samples.
+
+    Ranking and samples both read the in-range rows. When the records are
+    parsed from raw files (costly), ``materialize`` checkpoints the narrow
+    in-range rows once so the files are read and parsed a single time.
+    """
+    rows = with_file(within_range(records, as_of, range_name)).select("file", "ts", "message")
+    if materialize:
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     ranked = rank_files(file_counts(rows), k)
     chosen = rows.join(F.broadcast(ranked.select("file")), "file", "left_semi")
     sampled = joined_samples(sample_messages(chosen, samples))
