@@ -234,10 +234,15 @@ def cap_import(raw: DataFrame, limit: int = DEFAULT_IMPORT_LIMIT) -> DataFrame:
 
 
 def drop_known_codes(records: DataFrame, occ: DataFrame) -> DataFrame:
-    """Records whose code is not stored, one per code: the first in import order."""
+    """Records whose code is not stored, one per code: the first in import order.
+
+    One aggregation picks each code's first record (``min_by`` on the walk
+    key), so the records are read once and a hot code is absorbed map-side.
+    """
     fresh = records.join(stored_codes(occ, records), "code", "left_anti")
-    firsts = fresh.groupBy("code").agg(F.min(walk_key()).alias("_w")).select("code", F.col("_w.k3").alias("path"))
-    return fresh.join(firsts, ["code", "path"], "left_semi")
+    others = [c for c in fresh.columns if c != "code"]
+    firsts = fresh.groupBy("code").agg(F.min_by(F.struct(*others), walk_key()).alias("_r"))
+    return firsts.select("code", *[F.col(f"_r.{c}").alias(c) for c in others]).select(*fresh.columns)
 
 
 def imported_records(raw: DataFrame, outcomes: DataFrame) -> DataFrame:
