@@ -11,6 +11,11 @@ into one task. These helpers avoid that:
   partition, freezes that layout with a reliable checkpoint, and adds the row
   counts of the earlier partitions. The only small table is one row per
   partition.
+* ``nth_row`` finds the row at position ``n`` of an order led by a time column:
+  per-day counts (one row per day) locate its day, and a top-k inside that day
+  finds it, so no top-k merge ever sees more than one day.
+* ``prefix_count`` gives every row the number of flagged rows before it (a
+  distributed prefix sum, built like ``global_rank``).
 """
 
 from __future__ import annotations
@@ -20,8 +25,8 @@ from pyspark.sql import functions as F
 
 from errlens.session import shared_dir
 
-# Ranks up to this size are taken with a distributed top-k; beyond it the
-# whole ordering is ranked with global_rank and then filtered.
+# Ranks of at most this many kept rows are numbered with a distributed top-k;
+# more are numbered with global_rank.
 TOP_K_LIMIT = 100_000
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
