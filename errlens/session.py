@@ -30,19 +30,35 @@ def shared_dir(spark: SparkSession) -> str:
     lose data when an executor goes away.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if context is None:
+        # A Spark Connect session: the server checkpoints into the configured folder.
+        if not value:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        return value.rstrip("/")
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = context.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         # A single-machine session: every task runs here, so a fresh local
         # folder is shared by all of them.
         value = tempfile.mkdtemp(prefix="errlens-")
-    spark.sparkContext.setCheckpointDir(value)
+    context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a Spark Connect session."""
+    from pyspark.errors import PySparkNotImplementedError
+
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
     """A fresh folder for one run of ``job``: under ``parent`` when given, else
     under the shared folder. Runs only ever write inside their own new folder,
