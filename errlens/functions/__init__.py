@@ -1,0 +1,2 @@
+"""Column expressions built from Spark SQL functions: text, times, log times
+and redaction rules."""
