@@ -77,14 +77,36 @@ def joined_samples(samples: DataFrame) -> DataFrame:
                                       lambda x: x["message"])).alias("samples"))
 
 
+def _per_message(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One pre-aggregate per ``keys`` + message (row count and latest time).
+
+    Every part of a file report (totals, severities, latest, samples) derives
+    from it, and all of them share its one shuffle, which Spark reuses; so
+    the source rows are scanned, or the raw files parsed, once.
+    """
+    return (with_file(rows).groupBy(*keys, "message")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("ts")))
+
+
+def _samples_from(pre: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    # The ranked side has at most a handful of rows, so broadcasting it is bounded.
+    chosen = pre.join(F.broadcast(ranked.select("file")), "file", "left_semi")
+    return joined_samples(sample_messages(chosen.select("file", "message"), k))
+
+
 def top_files(occ: DataFrame, as_of, range_name: str = "last_week", k: int = 10,
               samples: int = 5) -> DataFrame:
     """The ``k`` files that failed most recently, with counts, severities and samples."""
     rows = within_range(occ, as_of, range_name).select("file", "severity", "ts", "message")
-    ranked = rank_files(file_rollup(rows), k)
-    # The ranked side has at most k rows, so broadcasting it is bounded.
-    chosen = rows.join(F.broadcast(ranked.select("file")), "file", "left_semi")
-    sampled = joined_samples(sample_messages(chosen, samples))
+    pre = _per_message(rows, ["file", "severity"])
+    per_sev = pre.groupBy("file", "severity").agg(F.sum("n").alias("cnt"), F.max("ts").alias("latest"))
+    rollup = per_sev.groupBy("file").agg(
+        F.sum("cnt").cast("long").alias("total"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("severity", F.col("cnt").cast("long"))))).alias(
+            "by_severity"),
+        F.max("latest").alias("latest"))
+    ranked = rank_files(rollup, k)
+    sampled = _samples_from(pre, ranked, samples)
     return (ranked.join(F.broadcast(sampled), "file", "left")
             .select("rank", "file", "total", "by_severity", "latest",
                     F.coalesce("samples", F.lit("")).alias("samples")))
@@ -94,17 +116,18 @@ def recent_failing_files(records: DataFrame, as_of, range_name: str = "last_week
                          samples: int = 5, materialize: bool = True) -> DataFrame:
     """Top files by latest failure from parsed records: rank, file, cnt, latest, samples.
 
-    Ranking and samples both read the in-range rows. When the records are
-    parsed from raw files (costly), ``materialize`` checkpoints the narrow
-    in-range rows once so the files are read and parsed a single time.
+    When the records are parsed from raw files (costly), ``materialize``
+    checkpoints the per-message pre-aggregate, one row per file and message,
+    so the files are read and parsed once for both ranking and samples.
     """
-    rows = with_file(within_range(records, as_of, range_name)).select("file", "ts", "message")
+    rows = within_range(records, as_of, range_name).select("file", "ts", "message")
+    pre = _per_message(rows, ["file"])
     if materialize:
-        shared_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
-    ranked = rank_files(file_counts(rows), k)
-    chosen = rows.join(F.broadcast(ranked.select("file")), "file", "left_semi")
-    sampled = joined_samples(sample_messages(chosen, samples))
+        shared_dir(pre.sparkSession)
+        pre = pre.checkpoint(eager=True)
+    per_file = pre.groupBy("file").agg(F.sum("n").cast("long").alias("total"), F.max("ts").alias("latest"))
+    ranked = rank_files(per_file, k)
+    sampled = _samples_from(pre, ranked, samples)
     return (ranked.join(F.broadcast(sampled), "file", "left")
             .select("rank", "file", F.col("total").alias("cnt"), "latest",
                     F.coalesce("samples", F.lit("")).alias("samples")))
