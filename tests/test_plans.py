@@ -60,7 +60,9 @@ def test_plan_stays_in_the_engine(spark, group, name):
 def test_time_filters_reach_the_scan(spark):
     plan = plan_text(reports.top_files(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,2026-01-07T12:00)" in plan
-    assert "ReadSchema: struct<ts:timestamp_ntz,severity:string,file:string>" in plan
+    # Only the four columns the report needs are read.
+    assert "ReadSchema: struct<ts:timestamp_ntz,severity:string,message:string,file:string>" in plan
+    assert "code:string" not in plan and "user_id" not in plan
 
 
 def test_ignored_types_are_the_broadcast_side(spark):
