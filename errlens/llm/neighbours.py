@@ -90,7 +90,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, seed: int = 7) -> Da
     query_blocks = -(-queries.count() // QUERY_BLOCK_ROWS) or 1
     lines = np.random.default_rng(seed).standard_normal((dimension + 1, LINES))
 
-    def cell(key, asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    def cell(key: tuple, asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
         if asked.empty or stored.empty:
             return none
