@@ -277,12 +277,15 @@ def large_set_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     lists = settle(sets.select("set_id", "n", F.size("shared").alias("s"), F.posexplode("shared").alias("at", "shingle"))
                    .select("set_id", "n", "shingle", (F.col("s") - F.col("at")).alias("rest"))
                    .where("5 * rest >= 4 * n"), "lists")
+    # Most entries lie in lists of one set, or of sets too unlike in size to be similar.
+    met = lists.groupBy("shingle").agg(F.min("n").alias("least_n"), F.count("*").alias("m")).where("m > 1")
+    lists = lists.join(met, "shingle").where("9 * rest >= 4 * (n + least_n)").select("set_id", "n", "shingle", "rest")
     groups = components(links)
     fits = "9 * least(rest, other_rest) >= 4 * (n + other_n)"
     while True:
         # Members left in a list matter when it joins several groups and they can still reach one of its sets.
         labels = groups.withColumnRenamed("node", "set_id")
-        member = (lists.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+        member = settle(lists.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "lists")
         about = member.groupBy("shingle").agg(F.min("n").alias("least_n"), F.min("component").alias("a"), F.max("component").alias("b"))
         lists = settle(member.join(about.where("a <> b"), "shingle").where("9 * rest >= 4 * (n + least_n)")
                        .select("set_id", "n", "shingle", "rest", "component"), "lists")
