@@ -66,8 +66,13 @@ def literal_rules(site: Site) -> list[tuple[str, str]]:
     return rules
 
 
+EMAIL = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
+# Addresses that follow one another without a gap, for engines without \G.
+EMAIL_RUN = r"(?<![a-zA-Z0-9._%+-])(?:" + EMAIL + ")+"
+
+
 def pattern_rules(site: Site) -> list[tuple[str, str]]:
-    """(Java/Python regex, replacement) pairs, applied in this order.
+    """(Java regex, replacement) pairs, applied in this order.
 
     The URL rule runs before the application-path rule so that a URL is
     redacted whole instead of losing only its path.
@@ -81,9 +86,10 @@ def pattern_rules(site: Site) -> list[tuple[str, str]]:
         (r"https?://[^\s'\"<>]+", "[URL]"),
         (r"/[a-zA-Z0-9/._-]*/" + word + r"[a-zA-Z0-9/._-]*", "[APP_PATH]"),
         (r"[A-Z]:\\[a-zA-Z0-9\\._-]*", "[WIN_PATH]"),
-        # Anchored at the start of a run of address characters: the leftmost match
-        # always starts there, and the anchor spares retries inside long tokens.
-        (r"(?<![a-zA-Z0-9._%+-])[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "[EMAIL]"),
+        # Anchored at the start of a run of address characters or at the end of the
+        # match before: the leftmost match always starts at one of them, and the
+        # anchor spares retries inside long tokens.
+        (r"(?:(?<![a-zA-Z0-9._%+-])|\G)" + EMAIL, "[EMAIL]"),
         (r"mysql:host=[^;]+;", "mysql:host=[DB_HOST];"),
         (r"host=[^;]+;", "host=[DB_HOST];"),
         (r"Server at \S+ Port \d+", "Server at [HOSTNAME] Port [PORT]"),

@@ -38,8 +38,9 @@ LOCATION_PATTERNS = [
     r"(?d)(?<!\S)(\S+\.php):(\d+)",
 ]
 
-# A line is skipped for the headline when, trimmed, it is empty or '0'.
-_HEADLINE = r"^(?:[ \t\r\x00\x0B]*0?[ \t\r\x00\x0B]*\n)*([^\n]*)"
+# A line is skipped for the headline when, trimmed, it is empty or '0'. The
+# skipped lines are never given back, so any number of them needs no stack.
+_HEADLINE = r"^(?:[ \t\r\x00\x0B]*0?[ \t\r\x00\x0B]*\n)*+([^\n]*)"
 
 FILE_SEVERITY = "error"
 FILE_CONTEXT = "error_file"

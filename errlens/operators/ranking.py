@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 from errlens.session import shared_dir
 
-# Ranks of at most this many kept rows are numbered with a distributed top-k;
-# more are numbered with global_rank.
-TOP_K_LIMIT = 100_000
-
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 

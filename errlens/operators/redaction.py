@@ -31,11 +31,13 @@ def json_masker(site: rd.Site):
 
     Strings whose nearest key is sensitive get the prefix mask, other strings
     the text redaction; keys, numbers, booleans and nulls stay. Nested objects
-    do not inherit sensitivity; list elements take the list's key. Null stays
-    null; anything but an object or a list (including invalid JSON) becomes '[]'.
+    do not inherit sensitivity; list elements take the list's key. Numbers keep
+    their text. Null stays null; anything but an object or a list becomes '[]',
+    and so do invalid JSON, NaN and Infinity, and more than 512 nested levels.
+    Half of a surrogate pair stays escaped.
     """
     literal = rd.literal_rules(site)
-    patterns = rd.pattern_rules(site)
+    patterns = [(rd.EMAIL_RUN if r == "[EMAIL]" else p, r) for p, r in rd.pattern_rules(site)]
     words = tuple(rd.SENSITIVE_KEY_WORDS)
     cache = {}  # compiled patterns, filled once per Python worker
 
@@ -51,7 +53,8 @@ def json_masker(site: rd.Site):
             for search, repl in literal:
                 s = s.replace(search, repl)
             for rx, repl in compiled:
-                s = rx.sub(lambda _m, r=repl: r, s)
+                # A run of addresses has one at sign for each.
+                s = rx.sub(lambda m, r=repl: r * m[0].count("@") if r == "[EMAIL]" else r, s)
             return s
 
         def mask(s):
@@ -62,24 +65,37 @@ def json_masker(site: rd.Site):
         def sensitive(key):
             return key is not None and any(w in key.lower() for w in words)
 
-        def walk(value, key):
+        class Number(str):
+            """A number as it was written."""
+
+        def refuse(name):
+            raise ValueError(name)
+
+        def quoted(s):
+            surrogate = any("\ud800" <= c <= "\udfff" for c in s)
+            return json.dumps(s, ensure_ascii=surrogate)
+
+        def walk(value, key, depth):
+            """The masked value as JSON text."""
+            if depth > 512:
+                raise ValueError("nested too deeply")
             if isinstance(value, dict):
-                return {k: walk(v, k) for k, v in value.items()}
+                return "{" + ",".join(quoted(k) + ":" + walk(v, k, depth + 1) for k, v in value.items()) + "}"
             if isinstance(value, list):
-                return [walk(v, key) for v in value]
+                return "[" + ",".join(walk(v, key, depth + 1) for v in value) + "]"
+            if isinstance(value, Number):
+                return str(value)
             if isinstance(value, str):
-                return mask(value) if sensitive(key) else redact(value)
-            return value
+                return quoted(mask(value) if sensitive(key) else redact(value))
+            return json.dumps(value)
 
         if text is None:
             return None
         try:
-            obj = json.loads(text)
-        except ValueError:
-            return "[]"
-        if not isinstance(obj, (dict, list)):
+            obj = json.loads(text, parse_float=Number, parse_int=Number, parse_constant=refuse)
+            return walk(obj, None, 0) if isinstance(obj, (dict, list)) else "[]"
+        except (ValueError, RecursionError):
             return "[]"
-        return json.dumps(walk(obj, None), ensure_ascii=False, separators=(",", ":"))
 
     return mask_json
 

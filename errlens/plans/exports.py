@@ -31,7 +31,7 @@ def export_occurrences_json(spark, tables_dir, out_dir=None):
 
 
 def export_occurrences_csv(spark, tables_dir, out_dir=None):
-    """Export every occurrence, newest first, as CSV and return the files read back."""
+    """Export every occurrence as CSV, in no set order, and return the files read back."""
     from errlens.sources.sinks import export_csv
 
     t = _t(spark, tables_dir)

@@ -257,6 +257,23 @@ def merge_types(types_rows, records):
 
 
 
+# The redaction rules of the site that the runners use, as plain patterns.
+LITERAL_RULES = [
+    ("learn.example.org", "[IP_ADDRESS]"), ("/srv/www/app", "[APP_ROOT]"), ("/srv/www", "[SERVER_ROOT]"),
+    ("/var/www/html", "[DOC_ROOT]"), ("/var/www", "[WEB_ROOT]"), ("campus1", "[CLIENT_ID]"),
+]
+PATTERN_RULES = [
+    (r"\b(?:10|127|172|192)\.\d{1,3}\.\d{1,3}\.\d{1,3}\b", "[IP_ADDRESS]"),
+    (r"https?://[^\s'\"<>]+", "[URL]"),
+    (r"/[a-zA-Z0-9/._-]*/app[a-zA-Z0-9/._-]*", "[APP_PATH]"),
+    (r"[A-Z]:\\[a-zA-Z0-9\\._-]*", "[WIN_PATH]"),
+    (r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "[EMAIL]"),
+    (r"mysql:host=[^;]+;", "mysql:host=[DB_HOST];"),
+    (r"host=[^;]+;", "host=[DB_HOST];"),
+    (r"Server at \S+ Port \d+", "Server at [HOSTNAME] Port [PORT]"),
+]
+
+
 def redact(text, literal, patterns):
     if text is None:
         return None

@@ -5,7 +5,6 @@ import json
 
 import pytest
 
-from errlens.functions import redact as rd
 from errlens.plans import browse, exports, extraction, loglines, redaction, reports
 
 from . import brute
@@ -43,7 +42,7 @@ def masked_document(text, literal, patterns):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_mask_request_data(spark, folder):
-    literal, patterns = rd.literal_rules(redaction.SITE), rd.pattern_rules(redaction.SITE)
+    literal, patterns = brute.LITERAL_RULES, brute.PATTERN_RULES
     want = {r["id"]: masked_document(r["request_data"], literal, patterns) for r in rows_of(folder, "requests")}
     got = {r["id"]: (json.loads(r["request_data"]) if r["request_data"] is not None else None)
            for r in redaction.mask_request_data(spark, tables(folder)).collect()}
@@ -68,7 +67,7 @@ def test_sanitize_request_records_is_its_parts(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_occurrence_detail(spark, folder):
     d = tables(folder)
-    literal, patterns = rd.literal_rules(redaction.SITE), rd.pattern_rules(redaction.SITE)
+    literal, patterns = brute.LITERAL_RULES, brute.PATTERN_RULES
     full = {r["id"]: r for r in browse.with_full_content(spark, d).collect()}
     ignored = {t["fingerprint"] for t in rows_of(folder, "error_types") if t["ignored"]}
     occ = {o["id"]: o for o in rows_of(folder, "occurrences") if o["context"] == "error_file"}

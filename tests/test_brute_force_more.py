@@ -6,7 +6,6 @@ import hashlib
 
 import pytest
 
-from errlens.functions import redact as rd
 from errlens.plans import browse, extraction, importer, redaction
 
 from . import brute
@@ -106,8 +105,7 @@ def test_with_full_content(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_redact_text(spark, folder):
-    site = redaction.SITE
-    literal, patterns = rd.literal_rules(site), rd.pattern_rules(site)
+    literal, patterns = brute.LITERAL_RULES, brute.PATTERN_RULES
     want = {r["id"]: brute.redact(r["stack"], literal, patterns) for r in rows_of(folder, "requests")}
     got = {r["id"]: r["stack"] for r in redaction.redact_text(spark, tables(folder)).collect()}
     assert got == want

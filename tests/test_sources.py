@@ -38,7 +38,7 @@ def test_error_directory_as_raw_files(spark):
 def test_error_directory_as_stream(spark):
     d = make_dir({"5.log": b"Boom\n#0 Error in /app/A.php:3", "6.log": b"Boom\n#0 Error in /app/A.php:3"})
     run = tempfile.mkdtemp(prefix="dirstream-")
-    q = jobs.stream_error_types(files.stream_error_dir(spark, d, max_files_per_trigger=1, max_file_age="3650d"),
+    q = jobs.stream_error_types(files.stream_error_dir(spark, d, max_files_per_trigger=1),
                                 f"{run}/sink", f"{run}/ckpt")
     q.awaitTermination()
     got = jobs.latest_per_key(spark, f"{run}/sink", ["fingerprint"]).collect()
