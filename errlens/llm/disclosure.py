@@ -167,11 +167,12 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
 
 
 def _masked(batches):
+    """The last column holds the spans; the others are the document's."""
     masks = [MASKS[kind] for kind in KINDS + WORD_KINDS]
     for batch in batches:
         for part in in_small_batches(batch, "text"):
-            texts = part.column("text").to_pylist()
-            for i, spans in enumerate(part.column("_spans").to_pylist()):
+            texts, last = part.column("text").to_pylist(), part.num_columns - 1
+            for i, spans in enumerate(part.column(last).to_pylist()):
                 out, done = [], 0
                 for span in spans or []:
                     if span["start"] >= done:
@@ -179,13 +180,15 @@ def _masked(batches):
                     done = max(done, span["stop"])
                 if spans:
                     texts[i] = "".join(out) + texts[i][done:]
-            yield part.drop_columns(["_spans"]).set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            columns, names = part.columns[:last], part.schema.names[:last]
+            columns[names.index("text")] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing words masked in their texts."""
-    found = find_disclosures(docs).select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans"))
-    marked = (docs.withColumn("_text_id", F.xxhash64("text")).join(found, "_text_id", "left").select(*docs.columns, "_spans"))
+    marked = (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_id"))
+              .join(find_disclosures(docs), "text_id", "left").select("row.*", "spans"))
     return map_batches(marked, _masked, docs._jdf.schema().toDDL())
 
 

@@ -4,7 +4,8 @@ Lines are parsed like log messages in a tree of fixed depth: first by their
 number of words, then by their leading words, in which words with digits count
 as variable fields. A leaf holds a template for the rest of the line: all its
 words with digits left open, or one end of the line with the other end open, so
-that a line with a name or phrase filled in still meets its siblings.
+that a line with a name or phrase filled in still meets its siblings. A line
+that is mostly variable fields has no template.
 
 A template that enough different texts hold is boilerplate and its lines go. A
 document most of whose text would go is a copy of others rather than a host of
@@ -43,10 +44,10 @@ def templates(line: str) -> list[int]:
     if len(words) < MIN_WORDS:
         return []
     branch = [str(len(words)), *words[:LEADING_WORDS]]
-    leaves = [["all", *words]]
-    fixed = -(-2 * len(words) // 3)
-    if fixed >= FIXED_WORDS:
-        leaves += [["head", *words[:fixed]], ["tail", *words[-fixed:]]]
+    end = -(-2 * len(words) // 3)
+    constant = lambda part: len(part) - part.count("<*>")
+    leaves = [["all", *words]] if 2 * constant(words) >= len(words) else []
+    leaves += [[name, *part] for name, part in (("head", words[:end]), ("tail", words[-end:])) if constant(part) >= FIXED_WORDS]
     return [int.from_bytes(blake2b("\n".join(branch + leaf).encode(), digest_size=8).digest(), signed=True) for leaf in leaves]
 
 
@@ -76,14 +77,13 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
-    """The documents without recurring lines, and dropped_lines, how many each lost."""
-    dropped = boilerplate_lines(docs).select(F.col("text_id").alias("_text_id"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    return (docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, "_text_id", "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("dropped_lines", F.coalesce(F.size("_lines"), F.lit(0))).select(*docs.columns, "dropped_lines"))
+    """The documents without recurring lines."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_id"))
+    kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i)), "\n")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept)
+    return rows.join(boilerplate_lines(docs), "text_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
-    return drop_boilerplate(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "dropped_lines")
+    return drop_boilerplate(read_table(spark, tables_dir, "documents"))

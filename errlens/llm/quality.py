@@ -42,17 +42,17 @@ def features(text: str) -> list[float]:
             float(np.log1p(len(set(words)))), size / number if number < size else 1.0]
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """Adds _features to the documents."""
+def with_features(rows: DataFrame) -> DataFrame:
+    """The rows with _features in place of their text."""
     def add(batches):
         for batch in batches:
-            for part in in_small_batches(batch, "_body"):
-                found = [features(text) for text in part.column("_body").to_pylist()]
-                yield part.drop_columns(["_body"]).append_column("_features", pa.array(found, pa.list_(pa.float64())))
+            for part in in_small_batches(batch, "text"):
+                found = [features(text) for text in part.column("text").to_pylist()]
+                yield part.drop_columns(["text"]).append_column("_features", pa.array(found, pa.list_(pa.float64())))
 
-    # The text itself comes back only where the caller keeps it.
-    return map_batches(docs.withColumn("_body", F.coalesce("text", F.lit(""))), add,
-                       f"{docs._jdf.schema().toDDL()}, _features array<double>")
+    others = rows.drop("text")
+    return map_batches(rows.withColumn("text", F.coalesce("text", F.lit(""))), add,
+                       f"{others._jdf.schema().toDDL()}, _features array<double>")
 
 
 def _shrunk(sites: DataFrame, prior: str) -> DataFrame:
@@ -110,14 +110,14 @@ def known_features(docs: DataFrame, host: str, path: str) -> DataFrame:
     """doc_id, host, path and _features of every document, written down."""
     site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     rows = with_features(docs.select("doc_id", site(host).alias("host"), site(path).alias("path"), "text"))
-    return settle(rows.drop("text"), "features")
+    return settle(rows, "features")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """The documents that the classifier doesn't reject, with all their columns."""
     model = QualityModel(known_features(docs, host, path), labels)
-    named = docs.select("*", F.col(host).alias("_h"), F.col(path).alias("_p"))
-    return model.judge(with_features(named), "_h", "_p").where(F.col("quality") >= REJECTED_BELOW).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.col(host).alias("host"), F.col(path).alias("path"))
+    return model.judge(with_features(rows), "host", "path").where(F.col("quality") >= REJECTED_BELOW).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

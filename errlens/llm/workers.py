@@ -41,7 +41,7 @@ def in_small_batches(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBa
     sizes = pc.binary_length(batch.column(column)).to_pylist()
     start, total = 0, 0
     for i, size in enumerate(sizes):
-        total += size
+        total += size or 0
         if total >= BATCH_BYTES:
             yield batch.slice(start, i + 1 - start)
             start, total = i + 1, 0
