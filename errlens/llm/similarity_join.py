@@ -282,6 +282,7 @@ def large_set_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     lists = lists.join(met, "shingle").where("9 * rest >= 4 * (n + least_n)").select("set_id", "n", "shingle", "rest")
     groups = components(links)
     fits = "9 * least(rest, other_rest) >= 4 * (n + other_n)"
+    worth = PAIRS_PER_ENTRY
     while True:
         # Members left in a list matter when it joins several groups and they can still reach one of its sets.
         labels = groups.withColumnRenamed("node", "set_id")
@@ -294,7 +295,8 @@ def large_set_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
                           .agg(F.coalesce(F.sum("m"), F.lit(0)), F.coalesce(F.sum((F.col("m") * F.col("m") - F.col("own")) / 2), F.lit(0))).first())
         if not pairs:
             return groups
-        few = pairs <= PAIRS_PER_ENTRY * entries
+        few = pairs <= worth * entries
+        worth *= 4  # lists that typical members don't connect hold few real links; soon comparing outright is the shorter way
         if few:
             others = lists
         else:
