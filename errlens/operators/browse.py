@@ -195,15 +195,15 @@ def export_rows(occ: DataFrame, types: DataFrame, ids: DataFrame | None = None,
     are ranked on their own and the rank is joined back by id.
     """
     rows = occ if ids is None else occ.join(ids.select("id").distinct(), "id", "left_semi")
+    if ranked:
+        # Only the narrow keys are sorted and checkpointed; the rank joins back by id, the wide stack last.
+        ranks = global_rank(rows.select("id", "ts"), [F.col("ts").desc(), F.col("id").desc()]).select("id", "rank")
+        rows = rows.join(ranks, "id")
     t = types.select("fingerprint", "stack", F.col("ignored").alias("_ignored"))
     j = (rows.join(t, "fingerprint", "left")
          .withColumn("error_ignored", F.coalesce(F.col("_ignored"), F.lit(False)))
-         .select(*OCCURRENCE_COLUMNS, "stack", "error_ignored"))
-    if not ranked:
-        return j.orderBy(F.col("ts").desc(), F.col("id").desc())
-    # Only the narrow keys are sorted and checkpointed; the rank joins back by id.
-    ranks = global_rank(rows.select("id", "ts"), [F.col("ts").desc(), F.col("id").desc()]).select("id", "rank")
-    return j.join(ranks, "id")
+         .select(*OCCURRENCE_COLUMNS, "stack", "error_ignored", *(["rank"] if ranked else [])))
+    return j if ranked else j.orderBy(F.col("ts").desc(), F.col("id").desc())
 
 
 def unanalyzed_by_type(occ: DataFrame, types: DataFrame) -> DataFrame:

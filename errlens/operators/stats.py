@@ -97,16 +97,10 @@ def _samples_from(pre: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
 def top_files(occ: DataFrame, as_of, range_name: str = "last_week", k: int = 10,
               samples: int = 5) -> DataFrame:
     """The ``k`` files that failed most recently, with counts, severities and samples."""
-    rows = within_range(occ, as_of, range_name).select("file", "severity", "ts", "message")
-    pre = _per_message(rows, ["file", "severity"])
-    per_sev = pre.groupBy("file", "severity").agg(F.sum("n").alias("cnt"), F.max("ts").alias("latest"))
-    rollup = per_sev.groupBy("file").agg(
-        F.sum("cnt").cast("long").alias("total"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("severity", F.col("cnt").cast("long"))))).alias(
-            "by_severity"),
-        F.max("latest").alias("latest"))
-    ranked = rank_files(rollup, k)
-    sampled = _samples_from(pre, ranked, samples)
+    rows = within_range(occ, as_of, range_name)
+    ranked = rank_files(file_rollup(rows.select("file", "severity", "ts")), k)
+    # Messages are read for the ranked files only.
+    sampled = _samples_from(rows, ranked, samples)
     return (ranked.join(F.broadcast(sampled), "file", "left")
             .select("rank", "file", "total", "by_severity", "latest",
                     F.coalesce("samples", F.lit("")).alias("samples")))

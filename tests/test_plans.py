@@ -60,8 +60,10 @@ def test_plan_stays_in_the_engine(spark, group, name):
 def test_time_filters_reach_the_scan(spark):
     plan = plan_text(reports.top_files(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,2026-01-07T12:00)" in plan
-    # Only the four columns the report needs are read.
-    assert "ReadSchema: struct<ts:timestamp_ntz,severity:string,message:string,file:string>" in plan
+    # Files are ranked without their messages, which a second scan reads for the ranked files.
+    scans = {line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema" in line}
+    assert scans == {"struct<ts:timestamp_ntz,severity:string,file:string>",
+                     "struct<ts:timestamp_ntz,message:string,file:string>"}
     assert "code:string" not in plan and "user_id" not in plan
 
 
