@@ -26,13 +26,13 @@ one day that holds it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from errlens.functions import text as tx
 from errlens.functions.times import ntz, ntz_minus
 from errlens.operators import extract as ex
-from errlens.operators.ranking import global_rank, nth_row, prefix_count, top_k
+from errlens.operators.ranking import global_rank, nth_row, ntz_literal, prefix_count, top_k
 from errlens.session import shared_dir
 from errlens.schemas import ERROR_TYPE_COLUMNS, LEDGER_COLUMNS, OCCURRENCE_COLUMNS
 
@@ -246,9 +246,15 @@ def drop_known_codes(records: DataFrame, occ: DataFrame) -> DataFrame:
 
 
 def imported_records(raw: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Parsed records of the files whose outcome is 'imported'."""
-    chosen = outcomes.filter(F.col("outcome") == "imported").select("path")
-    return ex.parse_error_files(raw.join(chosen, "path", "left_semi"))
+    """Parsed records of the files whose outcome is 'imported'.
+
+    ``outcomes`` should be a written table: its oldest imported time is read
+    first, so that the scan of the contents skips what is older.
+    """
+    chosen = outcomes.filter(F.col("outcome") == "imported")
+    oldest = chosen.agg(F.min("mtime")).first()[0]
+    recent = raw.filter(F.col("mtime") >= ntz_literal(oldest)) if oldest else raw.limit(0)
+    return ex.parse_error_files(recent.join(chosen.select("path"), "path", "left_semi"))
 
 
 def new_ids(df: DataFrame, occ: DataFrame | None = None, id_base: int | None = None) -> DataFrame:
@@ -336,6 +342,26 @@ def merge_error_types(types: DataFrame, records: DataFrame) -> DataFrame:
     return j.select(*[cols[c].alias(c) for c in ERROR_TYPE_COLUMNS])
 
 
+def error_types_by_run(types: DataFrame, records: DataFrame) -> DataFrame:
+    """The error types as each of several runs leaves them, from records with their ``run``.
+
+    Run 0 holds the stored types, every later run the types it changed; the
+    types after run ``r`` are, per fingerprint, the row of the latest run up to ``r``.
+    """
+    per_run = records.groupBy("fingerprint", "run").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("low"), F.max("ts").alias("high"))
+    so_far = Window.partitionBy("fingerprint").orderBy("run")
+    grown = per_run.select("fingerprint", "run", F.sum("n").over(so_far).alias("_n"),
+                           F.min("low").over(so_far).alias("_low"), F.max("high").over(so_far).alias("_high"))
+    stored = types.select("fingerprint", F.col("occurrence_count").alias("_stored"),
+                          F.col("first_seen").alias("_first"), F.col("last_seen").alias("_last"))
+    changed = (merge_error_types(types, records).join(grown, "fingerprint").join(stored, "fingerprint", "left")
+               .withColumns({"occurrence_count": F.coalesce("_stored", F.lit(0)) + F.col("_n"),
+                             "first_seen": F.least("_first", "_low"), "last_seen": F.greatest("_last", "_high")}))
+    before = types.select(*ERROR_TYPE_COLUMNS, F.lit(0).alias("run"))
+    return before.unionByName(changed.select(*ERROR_TYPE_COLUMNS, "run"))
+
+
 def update_ledger(ledger: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
     """Upsert identity, full size and check time of the files the run looked at."""
     ups = (outcomes.filter(F.col("outcome").isin(LEDGER_OUTCOMES))

@@ -150,3 +150,21 @@ def test_backfill_closed_form_equals_runs(spark, folder, limit):
     fast = {r["path"]: tuple(r) for r in importer.backfill_error_files(spark, tables(folder), limit=limit).collect()}
     slow = {r["path"]: tuple(r) for r in importer.backfill_by_runs(spark, tables(folder), limit=limit).collect()}
     assert fast == slow
+
+
+def test_backfill_writes_the_types_of_every_run(spark, tmp_path):
+    importer.backfill_error_files(spark, tables("odd"), limit=60, out_dir=str(tmp_path / "fast"))
+    importer.backfill_by_runs(spark, tables("odd"), limit=60, out_dir=str(tmp_path / "slow"), max_runs=2)
+    fast, slow = (next(tmp_path.glob(f"{name}/backfill/*")) for name in ("fast", "slow"))
+    by_run = spark.read.parquet(f"{fast}/error_types_by_run")
+    columns = [c for c in by_run.columns if c != "run"]
+    for run in (1, 2):
+        latest = {}
+        for row in by_run.filter(f"run <= {run}").orderBy("run").collect():
+            latest[row["fingerprint"]] = tuple(row[c] for c in columns)
+        want = spark.read.parquet(f"{slow}/run={run}/error_types.parquet").select(*columns).collect()
+        assert latest == {r["fingerprint"]: tuple(r) for r in want}
+    kept = spark.read.parquet(f"{fast}/retained/occurrences")
+    assert 0 < kept.count() <= 10_000 and kept.agg({"ts": "min"}).first()[0] >= dt.datetime(2025, 12, 15, 12)
+    left = spark.read.parquet(f"{fast}/retained/error_types.parquet")
+    assert left.join(kept, "fingerprint", "left_anti").isEmpty()
