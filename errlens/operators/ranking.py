@@ -12,8 +12,8 @@ into one task. These helpers avoid that:
   counts of the earlier partitions. The only small table is one row per
   partition.
 * ``nth_row`` finds the row at position ``n`` of an order led by a time column:
-  per-day counts (one row per day) locate its day, and a top-k inside that day
-  finds it, so no top-k merge ever sees more than one day.
+  per-day counts (one row per day) locate its day, and ``global_rank`` over that
+  day's rows finds it.
 * ``prefix_count`` gives every row the number of flagged rows before it (a
   distributed prefix sum, built like ``global_rank``).
 """
@@ -59,9 +59,9 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
     """Row ``n`` (from 1) of ``order``, whose leading key is ``time_col``
     (descending when ``newest_first``), or None when there are fewer rows.
 
-    Per-day counts (one row per day) locate the day that holds the row, and a
-    top-k over that day's rows alone finds it, so the final merge of the top-k
-    never sees more than one day. Two one-row results reach the driver.
+    Per-day counts (one row per day) locate the day that holds the row, and the
+    positions of that day's rows alone find it, so no task holds more rows when
+    ``n`` or the day grows. Two one-row results reach the driver.
     """
     day = F.to_date(time_col)
     rows = df.filter(F.col(time_col).isNotNull())
@@ -72,8 +72,8 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
     hit = days.filter((F.col("_before") < n) & (F.col("_before") + F.col("_n") >= n)).first()
     if hit is None:
         return None
-    return (rows.filter(day == F.lit(hit["_day"])).orderBy(*order)
-            .offset(n - hit["_before"] - 1).limit(1).first())
+    ranked = global_rank(rows.filter(day == F.lit(hit["_day"])), order, "_rank")
+    return ranked.filter(F.col("_rank") == n - hit["_before"]).drop("_rank").first()
 
 
 def ntz_literal(value) -> Column:
