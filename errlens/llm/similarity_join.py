@@ -34,12 +34,13 @@ from __future__ import annotations
 
 from functools import cache, lru_cache
 from hashlib import blake2b
-from itertools import combinations
+from itertools import combinations, count
 from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,6 +194,8 @@ def _entries(shares: int, least_size: int, frequent: np.ndarray, frequent_docume
     the batch at once: its sets, and its frequent shingles with their counts."""
     def deal(batches):
         seen: set[bytes] = set()
+        # Batches are told apart by their task, as tasks can hold the same texts.
+        names = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in in_small_batches(batch, "text"):
                 new = {}
@@ -202,8 +205,7 @@ def _entries(shares: int, least_size: int, frequent: np.ndarray, frequent_docume
                         new[set_id] = shingles
                 if not new:
                     continue
-                name = int.from_bytes(next(iter(new))[:7])
-                sizes = [len(s) for s in new.values()]
+                name, sizes = next(names), [len(s) for s in new.values()]
                 shingles, owners = np.concatenate(list(new.values())), np.repeat(np.arange(len(new), dtype=np.uint16), sizes)
                 share = (shingles >> np.uint64(32)) % np.uint64(shares)
                 place = np.searchsorted(frequent, shingles)
@@ -255,7 +257,8 @@ def listed_sets(texts: DataFrame, shares: int, least_size: int, frequent: list)
     the common order) of every set of ``least_size`` or more that can have a similar one."""
     known = sorted((s % 2**64, n) for s, n in frequent)
     deal = _entries(shares, least_size, np.array([s for s, _ in known], np.uint64), np.array([n for _, n in known], np.uint32))
-    entries = map_batches(texts, deal, ENTRIES)
+    # Written down, so that both uses see the same batches.
+    entries = settle(map_batches(texts, deal, ENTRIES), "entries")
     back = "batch long, shingles binary, owners binary, documents binary"
     shared = entries.where("share >= 0").select("share", "batch", "shingles", "owners").groupBy("share").applyInPandas(_shared, back)
     own = entries.where("share = -1").drop("share")

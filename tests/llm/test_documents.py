@@ -62,6 +62,16 @@ def test_near_copies_equal_comparing_all_pairs(documents, monkeypatch, outright)
     assert got == groups_by_comparing_all(rows)
 
 
+def test_near_copies_in_partitions_that_begin_alike(spark):
+    rng = random.Random(6)
+    first, others = sentence(rng, 60), [sentence(rng, 60) for _ in range(6)]
+    halves = [[(100 * half, first)] + [(100 * half + i, f"{text} {half}") for i, text in enumerate(others[::1 - 2 * half], 1)]
+              for half in range(2)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(halves[0] + halves[1], 2), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.near_duplicate_groups(docs).collect()}
+    assert got == groups_by_comparing_all(halves[0] + halves[1])
+
+
 def test_near_copies_of_odd_rows(odd):
     got = sorted(((r[0] or 0), r[1], (r[2] or 0)) for r in similarity_join.near_duplicate_groups(odd).collect())
     assert [g for g in got if g[0] != 6] == [(0, 1, 0), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (5, 1, 4), (7, 1, 7), (8, 0, 8)]
