@@ -22,6 +22,7 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -144,37 +145,34 @@ def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[
     """Lengths, largest first, that leave the least of ``room`` empty.
 
     ``lengths`` ascends and holds what ``counts`` has left. Depth first, larger
-    pieces first; the first filling found is the best-fit-decreasing one.
+    pieces first and as many as fit; the first filling found is the
+    best-fit-decreasing one. Each step settles how many pieces of one length are
+    taken, so the depth follows the number of different lengths.
     """
     best, least_waste, steps = [], room + 1, 0
-    chosen: list[int] = []
+    chosen: list[tuple[int, int]] = []
 
-    def complete(room: int, largest: int) -> bool:
-        """True when the search can end."""
+    def complete(room: int, at: int) -> bool:
+        """Fill with lengths up to the one at ``at``; True when the search can end."""
         nonlocal best, least_waste, steps
-        at = bisect_right(lengths, min(room, largest)) - 1
-        undominated = True
+        at = min(at, bisect_right(lengths, room) - 1)
+        if at < 0:
+            steps += 1
+            if room < least_waste:
+                best, least_waste = chosen.copy(), room
         while at >= 0:
             length = lengths[at]
-            free = counts[length] - chosen.count(length)
-            if free > 0:
-                undominated = False
-                chosen.append(length)
-                done = complete(room - length, length)
+            for times in range(min(counts[length], room // length), 0, -1):
+                chosen.append((length, times))
+                done = complete(room - times * length, at - 1)
                 chosen.pop()
                 if done:
                     return True
             at -= 1
-            if steps >= SEARCH_STEPS:
-                return True
-        if undominated:
-            steps += 1
-            if room < least_waste:
-                best, least_waste = chosen.copy(), room
-        return least_waste == 0
+        return least_waste == 0 or steps >= SEARCH_STEPS
 
-    complete(room, room)
-    return best
+    complete(room, len(lengths) - 1)
+    return [length for length, times in best for _ in range(times)]
 
 
 def fillings(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -186,7 +184,7 @@ def fillings(histogram: dict[int, int], capacity: int) -> list[tuple[list[int],
         counts[largest] -= 1
         filling = [largest, *best_filling(lengths, counts, capacity - largest)]
         counts[largest] += 1
-        used = {length: filling.count(length) for length in filling}
+        used = Counter(filling)
         times = min(counts[length] // n for length, n in used.items())
         for length, n in used.items():
             counts[length] -= n * times

@@ -99,6 +99,12 @@ def test_pieces_fill_few_sequences(spark, odd, monkeypatch):
     assert packing.pack(packing.settle(pieces.limit(0), "none")).count() == 0
 
 
+def test_thousands_of_empty_documents_share_sequences(documents):
+    pieces = packing.settle(packing.token_pieces(documents([(i, "") for i in range(5_000)])), "empty")
+    places = {(r["sequence_id"], r["offset"]) for r in packing.pack(pieces).collect()}
+    assert places == {(i // packing.CAPACITY, i % packing.CAPACITY) for i in range(5_000)}
+
+
 def test_archives_give_every_capture_back(spark, tmp_path):
     # Payloads with record separators and headers inside are made up to mislead a careless reader.
     html = [None, "", "<p>a</p>", "<p>a</p>", "x\r\n", "\r\n\r\n\r\n", "WARC/1.1\r\nContent-Length: 5\r\n\r\nabc", "é" * 70_000, "<p>a</p>"]
