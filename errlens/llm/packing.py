@@ -36,7 +36,7 @@ from .workers import in_small_batches, map_batches, ship_package
 
 CAPACITY = 4096
 CLOSING_ID = 1
-# Fillings looked at for one sequence before the best so far is taken.
+# Fillings looked at, or branches ended, for one sequence before the best so far is taken.
 SEARCH_STEPS = 2_000
 RANKED_SHARE = 50_000
 CACHED_WORDS = 600_000
@@ -147,8 +147,15 @@ def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[
     ``lengths`` ascends and holds what ``counts`` has left. Depth first, larger
     pieces first and as many as fit; the first filling found is the
     best-fit-decreasing one. Each step settles how many pieces of one length are
-    taken, so the depth follows the number of different lengths.
+    taken, so the depth follows the number of different lengths. A branch ends
+    when all pieces left to it can't bring its waste under the least so far.
     """
+    # held[i]: tokens in all pieces of the i smallest lengths, as far as they matter.
+    held = [0]
+    for length in lengths:
+        if held[-1] >= room:
+            break
+        held.append(held[-1] + length * counts[length])
     best, least_waste, steps = [], room + 1, 0
     chosen: list[tuple[int, int]] = []
 
@@ -163,6 +170,10 @@ def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[
         while at >= 0:
             length = lengths[at]
             for times in range(min(counts[length], room // length), 0, -1):
+                if room - times * length - held[min(at, len(held) - 1)] >= least_waste:
+                    # Fewer pieces, or only smaller ones, leave even more empty.
+                    steps += 1
+                    return steps >= SEARCH_STEPS
                 chosen.append((length, times))
                 done = complete(room - times * length, at - 1)
                 chosen.pop()

@@ -99,6 +99,13 @@ def test_pieces_fill_few_sequences(spark, odd, monkeypatch):
     assert packing.pack(packing.settle(pieces.limit(0), "none")).count() == 0
 
 
+def test_search_ends_branches_that_cannot_waste_less(monkeypatch):
+    # Few fillings may be looked at: the best one takes none of the 50, and the small pieces can't make up for one taken.
+    monkeypatch.setattr(packing, "SEARCH_STEPS", 20)
+    counts = {1: 3, 2: 3, 3: 3, 45: 2, 50: 1}
+    assert sum(packing.best_filling(sorted(counts), counts, 90)) == 90
+
+
 def test_thousands_of_empty_documents_share_sequences(documents):
     pieces = packing.settle(packing.token_pieces(documents([(i, "") for i in range(5_000)])), "empty")
     places = {(r["sequence_id"], r["offset"]) for r in packing.pack(pieces).collect()}
