@@ -5,7 +5,8 @@ such a value can disclose it even when the value is gone: a name that appears
 with one address only. The corpus tells how much. For a value e and a word t that
 stands near it, log(P(e|t) / P(e)) is what t reveals of the information
 -log P(e) that e holds. Words that reveal at least DISCLOSED of it, on the
-evidence of several different contexts, are personal data themselves.
+evidence of several different contexts, are personal data themselves, wherever
+they stand: in the same text far from the value, or in a text without it.
 
 Sanitised texts carry the kind in place of each value. A disclosing word is
 generalised to the placeholder of words, and removed when it reveals all.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,8 @@ NEAR_CHARS = 60
 CONTEXTS = 3
 DISCLOSED = 0.9
 COUNTED_WORDS = 300_000
+# Bits of the filter that tells every task which words to look out for.
+FILTER_BITS = 1 << 24
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # The e-mail pattern [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ from the at sign on.
@@ -86,7 +90,8 @@ def personal_data(text: str) -> list[tuple[int, int, str]]:
 
 
 SPAN = "struct<start: long, kind: int, stop: long>"
-VALUE = "struct<value: string, context: binary, words: array<struct<word: string, start: long, stop: long>>>"
+VALUE = "struct<value: string, context: binary, words: array<string>>"
+PLACE = "struct<word: string, start: long, stop: long>"
 
 
 def _near(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
@@ -94,19 +99,18 @@ def _near(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
     out = []
     for start, _, stop in spans:
         low, high = max(0, start - NEAR_CHARS), min(len(text), stop + NEAR_CHARS)
-        words = [{"word": m[0].lower(), "start": m.start(), "stop": m.end()} for m in WORD.finditer(text, low, high)
+        words = [m[0].lower() for m in WORD.finditer(text, low, high)
                  if not any(a < m.end() and m.start() < b for a, _, b in spans)
                  # Words cut by the window's edge are left out.
                  and (m.start() > low or low == 0) and (m.end() < high or high == len(text))]
-        context = blake2b("\n".join(w["word"] for w in words).encode(), digest_size=16).digest()
+        context = blake2b("\n".join(words).encode(), digest_size=16).digest()
         out.append({"value": text[start:stop].lower(), "context": context, "words": words})
     return out
 
 
 def _scan(batches):
     schema = pa.schema([("text_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("stop", pa.int64())]))),
-                        ("near", pa.list_(pa.struct([("value", pa.string()), ("context", pa.binary()), ("words", pa.list_(pa.struct(
-                            [("word", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])))])))])
+                        ("near", pa.list_(pa.struct([("value", pa.string()), ("context", pa.binary()), ("words", pa.list_(pa.string()))])))])
     for batch in batches:
         for part in in_small_batches(batch, "text"):
             rows = []
@@ -134,7 +138,7 @@ def _word_counts(batches):
 def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     """value, word and kind (word, or telltale when it reveals all) of the words that disclose a value."""
     near = found.select(F.explode("near").alias("near")).select("near.*")
-    contexts = near.select("value", "context", F.array_distinct("words.word").alias("words")).dropDuplicates(["value", "context"])
+    contexts = near.select("value", "context", F.array_distinct("words").alias("words")).dropDuplicates(["value", "context"])
     values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= CONTEXTS)
     together = (contexts.join(values, "value").select("value", "n_value", F.explode("words").alias("word"))
                 .groupBy("value", "word").agg(F.first("n_value").alias("n_value"), F.count("*").alias("n_both"))
@@ -150,20 +154,66 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
             .select("value", "word", F.when(F.col("revealed") >= 1, "telltale").otherwise("word").alias("kind")))
 
 
+def _filter_of(numbers: DataFrame, column: str) -> bytes:
+    """A bit for every number in ``column``, by its rest; others can share a bit."""
+    slot = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
+    parts = (numbers.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())  # FILTER_BITS at most
+    bits = bytearray(FILTER_BITS // 8)
+    for part in parts:
+        at = (part["part"] - 1) * len(part["bits"])
+        bits[at:at + len(part["bits"])] = part["bits"]
+    return bytes(bits)
+
+
+def _may_hold(bits: bytes, number: int) -> bool:
+    slot = number % FILTER_BITS
+    return bits[slot >> 3] >> (slot & 7) & 1 == 1
+
+
+def _places(wanted: bytes):
+    """Where the words of a filter stand in each text, outside of its values."""
+    schema = pa.schema([("text_id", pa.int64()), ("places", pa.list_(pa.struct(
+        [("word", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])))])
+
+    def find(batches):
+        for batch in batches:
+            for part in in_small_batches(batch, "text"):
+                rows = []
+                for text_id, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
+                    held = {w for w in set(WORD.findall(text)) if _may_hold(wanted, crc32(w.lower().encode()))}
+                    if not held:
+                        continue
+                    places, spans, at, covered = [], personal_data(text), 0, 0
+                    for m in WORD.finditer(text):
+                        while at < len(spans) and spans[at][0] < m.end():
+                            covered = max(covered, spans[at][2])
+                            at += 1
+                        if m[0] in held and m.start() >= covered:
+                            places.append({"word": m[0].lower(), "start": m.start(), "stop": m.end()})
+                    if places:
+                        rows.append({"text_id": text_id, "places": places})
+                yield pa.RecordBatch.from_pylist(rows, schema)
+    return find
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """text_id (xxhash64 of the text) and spans (array of start, kind, stop; kinds
     number KINDS and then WORD_KINDS) of every text that holds personal data."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     found = settle(map_batches(texts, _scan, f"text_id long, spans array<{SPAN}>, near array<{VALUE}>").dropDuplicates(["text_id"]),
                    "personal_data")
-    words = disclosing_words(found, texts)
-    near = found.select("text_id", F.explode("near").alias("near")).select("text_id", "near.value", F.explode("near.words").alias("w"))
     number = F.when(F.col("kind") == "word", len(KINDS)).otherwise(len(KINDS) + 1)
-    added = (near.select("text_id", "value", "w.*").join(words, ["value", "word"]).groupBy("text_id", "start", "stop")
-             .agg(F.max(number).alias("kind")).groupBy("text_id")
-             .agg(F.collect_list(F.struct("start", "kind", "stop")).alias("added")))
-    return found.join(added, "text_id", "left").select("text_id", F.array_sort(
-        F.concat("spans", F.coalesce("added", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
+    words = settle(disclosing_words(found, texts).groupBy("word").agg(F.max(number).alias("kind")), "disclosing_words")
+    if words.isEmpty():
+        return found.select("text_id", F.array_sort("spans").alias("spans"))
+    wanted = _filter_of(words.select(F.crc32(F.col("word").cast("binary")).alias("code")), "code")
+    places = map_batches(texts, _places(wanted), f"text_id long, places array<{PLACE}>").dropDuplicates(["text_id"])
+    added = (places.select("text_id", F.explode("places").alias("p")).select("text_id", "p.*").join(words, "word")
+             .groupBy("text_id").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("added")))
+    none = F.array().cast(f"array<{SPAN}>")
+    return found.join(added, "text_id", "full").select("text_id", F.array_sort(
+        F.concat(F.coalesce("spans", none), F.coalesce("added", none))).alias("spans"))
 
 
 def _masked(batches):

@@ -104,6 +104,16 @@ def test_personal_data_and_telltale_words(documents, odd):
     assert disclosure.sanitise(odd.limit(0)).count() == 0
 
 
+def test_telltale_words_go_wherever_they_stand(documents):
+    # The name and the address are made up for the test.
+    rng = random.Random(7)
+    rows = [(i, f"Zebulon {sentence(rng, 30)} Zebulon {sentence(rng, 1)} zeb@example.org {sentence(rng, 30)} ZEBULON") for i in range(5)]
+    rows += [(5, f"{sentence(rng, 20)} zebulon")] + [(10 + i, sentence(rng, 20)) for i in range(3_000)]
+    got = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(rows)).collect()}
+    assert not any("zebulon" in text.lower() for text in got.values())
+    assert all(got[i] == t for i, t in rows if i >= 10)
+
+
 def test_address_spans_equal_the_plain_pattern():
     rng = random.Random(3)
     for _ in range(5_000):
