@@ -12,7 +12,7 @@ Sanitised texts carry the kind in place of each value. A disclosing word is
 generalised to the placeholder of words, and removed when it reveals all.
 
 Defined cases: a null text counts as empty; copies of one context are one piece
-of evidence, so copied documents disclose nothing by being copies; values that
+of evidence and equal texts count once, so copies change nothing; values that
 overlap are masked together; repeated rows are treated alike; an empty table
 gives no rows; further columns pass through.
 """
@@ -38,7 +38,7 @@ NEAR_CHARS = 60
 CONTEXTS = 3
 DISCLOSED = 0.9
 COUNTED_WORDS = 300_000
-# Bits of the filter that tells every task which words to look out for.
+# Bits of the filters that tell every task which words or texts to look out for.
 FILTER_BITS = 1 << 24
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -121,18 +121,44 @@ def _scan(batches):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _word_counts(batches):
-    """How many documents hold each word, summed up per task as far as memory allows."""
-    counts: Counter[str] = Counter()
-    rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-    for batch in batches:
-        for part in in_small_batches(batch, "text"):
-            for text in part.column("text").to_pylist():
-                counts.update(set(WORD.findall(text.lower())))
-                if len(counts) > COUNTED_WORDS:
-                    yield rows()
-                    counts.clear()
-    yield rows()
+def _filter_of(numbers: DataFrame, column: str) -> bytes:
+    """A bit for every number in ``column``, by its rest; others can share a bit."""
+    slot = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
+    parts = (numbers.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())  # FILTER_BITS at most
+    bits = bytearray(FILTER_BITS // 8)
+    for part in parts:
+        at = (part["part"] - 1) * len(part["bits"])
+        bits[at:at + len(part["bits"])] = part["bits"]
+    return bytes(bits)
+
+
+def _may_hold(bits: bytes, number: int) -> bool:
+    slot = number % FILTER_BITS
+    return bits[slot >> 3] >> (slot & 7) & 1 == 1
+
+
+def _word_counts(copied: bytes):
+    """How many texts hold each word, summed up per task as far as memory allows.
+    Texts that may be stored several times keep their text_id, to count once."""
+    def count(batches):
+        counts: Counter[tuple[int | None, str]] = Counter()
+
+        def rows():
+            ids, words = zip(*counts) if counts else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.string()),
+                                               pa.array(counts.values(), pa.int64())], ["text_id", "word", "n"])
+
+        for batch in batches:
+            for part in in_small_batches(batch, "text"):
+                for text_id, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
+                    own = text_id if _may_hold(copied, text_id) else None
+                    counts.update({(own, word.lower()) for word in WORD.findall(text)})
+                    if len(counts) > COUNTED_WORDS:
+                        yield rows()
+                        counts.clear()
+        yield rows()
+    return count
 
 
 def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,31 +172,18 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     together = settle(together, "near_words")
     if together.isEmpty():
         return together.select("value", "word", F.lit("word").alias("kind"))
-    n = texts.count()
-    counts = map_batches(texts.select("text"), _word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_word"))
+    copies = settle(texts.groupBy("text_id").agg(F.count("*").alias("copies")), "copies")
+    n = copies.count()
+    counted = map_batches(texts, _word_counts(_filter_of(copies.where("copies > 1"), "text_id")), "text_id long, word string, n long")
+    once = F.when(F.col("text_id").isNull(), F.sum("n")).otherwise(1)
+    counts = (counted.join(together.select("word").distinct(), "word", "left_semi").groupBy("text_id", "word").agg(once.alias("n"))
+              .groupBy("word").agg(F.sum("n").alias("n_word")))
     share = F.least(F.lit(1.0), F.col("n_both") / F.col("n_word"))
     revealed = 1 + F.log(share) / F.log(F.lit(float(n + 1)) / F.col("n_value"))
     return (together.join(counts, "word").withColumn("revealed", revealed).where(F.col("revealed") >= DISCLOSED)
             .select("value", "word", F.when(F.col("revealed") >= 1, "telltale").otherwise("word").alias("kind")))
 
 
-def _filter_of(numbers: DataFrame, column: str) -> bytes:
-    """A bit for every number in ``column``, by its rest; others can share a bit."""
-    slot = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
-    parts = (numbers.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())  # FILTER_BITS at most
-    bits = bytearray(FILTER_BITS // 8)
-    for part in parts:
-        at = (part["part"] - 1) * len(part["bits"])
-        bits[at:at + len(part["bits"])] = part["bits"]
-    return bytes(bits)
-
-
-def _may_hold(bits: bytes, number: int) -> bool:
-    slot = number % FILTER_BITS
-    return bits[slot >> 3] >> (slot & 7) & 1 == 1
-
-
 def _places(wanted: bytes):
     """Where the words of a filter stand in each text, outside of its values."""
     schema = pa.schema([("text_id", pa.int64()), ("places", pa.list_(pa.struct(

@@ -114,6 +114,15 @@ def test_telltale_words_go_wherever_they_stand(documents):
     assert all(got[i] == t for i, t in rows if i >= 10)
 
 
+def test_copies_of_a_document_hide_no_telltale_word(documents):
+    # The name and the address are made up for the test.
+    rng = random.Random(8)
+    rows = [(i, f"{sentence(rng, 9)} Zebulon {sentence(rng, 1)} zeb@example.org {sentence(rng, 9)}") for i in range(5)]
+    rows += [(100 + i, rows[0][1]) for i in range(300)] + [(1_000 + i, sentence(rng, 20)) for i in range(500)]
+    got = disclosure.sanitise(documents(rows))
+    assert got.where("text LIKE '%Zebulon%'").count() == 0
+
+
 def test_address_spans_equal_the_plain_pattern():
     rng = random.Random(3)
     for _ in range(5_000):
