@@ -6,15 +6,23 @@ theirs by hierarchical empirical Bayes: a host's share of good documents shrinks
 towards the share of all, a path's towards its host's, the more the fewer
 documents they have. How strongly follows from how much the shares differ.
 
+Two such models judge each document, one for quality and one for civility, which
+toxic documents lack; either can reject it. Toxic texts differ from others by
+few of their words, so the evidence includes the words that labelled toxic texts
+hold clearly more often than the others do.
+
 Defined cases: a null text counts as empty; null hosts and paths are a site of
 their own; labels that are null or name no document are ignored, and of several
-for one document the lowest counts; without labels of both classes nothing is
-rejected; an empty table gives no rows; repeated rows are judged alike; further
+for one document the worst counts; without labels of both classes a model
+rejects nothing; an empty table gives no rows; repeated rows are judged alike; further
 columns pass through.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -27,7 +35,14 @@ from .workers import in_small_batches, map_batches
 
 # Sites are sent to every task up to this many, and joined by a shuffle beyond.
 BROADCAST_SITES = 50_000
+# Likewise the labels of toxic and civil texts.
+BROADCAST_LABELS = 1_000_000
 REJECTED_BELOW = 0.5
+# Least likelihood ratio of a word that tells toxic texts from others, and the most such words.
+TELLING = 15
+TELLING_WORDS = 20_000
+COUNTED_WORDS = 300_000
+WORD = re.compile(r"[^\W\d_]+")
 _MARKS = np.array([i for i in range(33, 127) if not chr(i).isalnum()])
 
 
@@ -42,12 +57,60 @@ def features(text: str) -> list[float]:
             float(np.log1p(len(set(words)))), size / number if number < size else 1.0]
 
 
-def with_features(rows: DataFrame) -> DataFrame:
+def _word_counts(batches):
+    """How many toxic and how many civil texts hold each word, summed up per task as far as memory allows."""
+    counts: Counter[tuple[str, bool]] = Counter()
+
+    def rows():
+        words, toxic = zip(*counts) if counts else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.bool_()),
+                                           pa.array(counts.values(), pa.int64())], ["word", "toxic", "n"])
+
+    for batch in batches:
+        for part in in_small_batches(batch, "text"):
+            for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
+                counts.update({(word, toxic) for word in WORD.findall(text.lower())})
+                if len(counts) > COUNTED_WORDS:
+                    yield rows()
+                    counts.clear()
+    yield rows()
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[float, float]]:
+    """Words that toxic texts hold clearly more often than civil ones: the root of
+    each one's likelihood ratio, and its log-odds. Equal texts count once."""
+    truth = labels.where("civil IS NOT NULL").groupBy("doc_id").agg((F.min("civil") < 1).alias("toxic"))
+    truth = settle(docs.select("doc_id", F.xxhash64("text").alias("text_id")).join(truth, "doc_id").groupBy("text_id")
+                   .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"), "toxic_labels")
+    texts = {r["toxic"]: r["count"] for r in truth.groupBy("toxic").count().collect()}
+    if len(texts) < 2:
+        return {}
+    truth = F.broadcast(truth) if sum(texts.values()) <= BROADCAST_LABELS else truth
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(truth, "doc_id").select("text", "toxic")
+    held = lambda toxic: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col("n"))), F.lit(0)).cast("double")
+    counts = (map_batches(labelled, _word_counts, "word string, toxic boolean, n long").groupBy("word")
+              .agg(held(True).alias("t"), held(False).alias("c")))
+    share = texts[True] / sum(texts.values())
+    surprise = lambda n, part: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("t") + F.col("c")) * part))).otherwise(0.0)
+    odds = F.log((F.col("t") + 0.5) / (texts[True] + 1)) - F.log((F.col("c") + 0.5) / (texts[False] + 1))
+    telling = (counts.where(F.col("t") > (F.col("t") + F.col("c")) * share)
+               .select("word", (2 * (surprise("t", share) + surprise("c", 1 - share))).alias("ratio"), odds.alias("odds"))
+               .where(F.col("ratio") >= TELLING).orderBy(F.desc("ratio"), "word").limit(TELLING_WORDS))
+    return {r["word"]: (r["ratio"] ** 0.5, r["odds"]) for r in telling.collect()}
+
+
+def toxic_evidence(text: str, words: dict[str, tuple[float, float]]) -> list[float]:
+    """The strongest toxic word, and the log-odds of all."""
+    found = [words[word] for word in set(WORD.findall(text.lower())) if word in words] if words else []
+    return [max((strength for strength, _ in found), default=0.0), sum(odds for _, odds in found)]
+
+
+def with_features(rows: DataFrame, words: dict[str, tuple[float, float]]) -> DataFrame:
     """The rows with _features in place of their text."""
     def add(batches):
         for batch in batches:
             for part in in_small_batches(batch, "text"):
-                found = [features(text) for text in part.column("text").to_pylist()]
+                found = [features(text) + toxic_evidence(text, words) for text in part.column("text").to_pylist()]
                 yield part.drop_columns(["text"]).append_column("_features", pa.array(found, pa.list_(pa.float64())))
 
     others = rows.drop("text")
@@ -66,12 +129,14 @@ def _shrunk(sites: DataFrame, prior: str) -> DataFrame:
     return sites.withColumn("rate", (F.col("good") + weight * F.col(prior)) / (F.col("n") + weight))
 
 
-class QualityModel:
+class SiteModel:
     """The fitted regression and what each site adds to a document's log-odds."""
 
-    def __init__(self, known: DataFrame, labels: DataFrame):
-        """``known`` has doc_id, host, path and _features of all documents, written down."""
-        truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    def __init__(self, known: DataFrame, labels: DataFrame, label: str):
+        """``known`` has doc_id, host, path and _features of all documents, written
+        down; ``label`` is the column of labels to learn, 1 for good documents."""
+        self.label = label
+        truth = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).cast("double").alias("label"))
         learned = settle(known.join(truth, "doc_id").select("label", "_features"), "labelled")
         self.regression = None
         if learned.select("label").distinct().count() == 2:
@@ -83,7 +148,7 @@ class QualityModel:
     def _own(self, rows: DataFrame) -> DataFrame:
         judged = self.regression.transform(rows.withColumn("_vector", array_to_vector("_features")))
         own = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("probability")[1]))
-        return judged.withColumn("_own", own).drop("_vector", "rawPrediction", "probability", "prediction", "_features")
+        return judged.withColumn("_own", own).drop("_vector", "rawPrediction", "probability", "prediction")
 
     def _sites(self, known: DataFrame) -> DataFrame:
         paths = settle(self._own(known).groupBy("host", "path").agg(F.sum("_own").alias("good"), F.count("*").alias("n")), "paths")
@@ -96,33 +161,44 @@ class QualityModel:
                                    (odds(F.col("rate")) - odds(F.lit(overall))).alias("_site")), "sites")
 
     def judge(self, rows: DataFrame, host: str, path: str) -> DataFrame:
-        """Replaces _features by quality, the probability of a good document."""
+        """Adds a column named after the label, the probability of a good document."""
         if self.regression is None:
-            return rows.drop("_features").withColumn("quality", F.lit(1.0))
+            return rows.withColumn(self.label, F.lit(1.0))
         sites = F.broadcast(self.sites) if self.few_sites else self.sites
         site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
         judged = self._own(rows).join(sites, (site(host) == F.col("_host")) & (site(path) == F.col("_path")), "left")
         odds = F.log(F.col("_own") / (1 - F.col("_own"))) + F.coalesce("_site", F.lit(0.0))
-        return judged.withColumn("quality", 1 / (1 + F.exp(-odds))).drop("_own", "_host", "_path", "_site")
+        return judged.withColumn(self.label, 1 / (1 + F.exp(-odds))).drop("_own", "_host", "_path", "_site")
+
 
+class Judge:
+    """Both models, fitted on the labelled ones of ``docs``."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, host: str, path: str):
+        toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+        labels = labels.select("doc_id", "quality", (1 - toxic).alias("civil"))
+        self.words = toxic_words(docs, labels)
+        site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+        rows = docs.select("doc_id", site(host).alias("host"), site(path).alias("path"), "text")
+        #: doc_id, host, path and _features of every document, written down.
+        self.known = settle(with_features(rows, self.words), "features")
+        self.models = [SiteModel(self.known, labels, label) for label in ("quality", "civil")]
 
-def known_features(docs: DataFrame, host: str, path: str) -> DataFrame:
-    """doc_id, host, path and _features of every document, written down."""
-    site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = with_features(docs.select("doc_id", site(host).alias("host"), site(path).alias("path"), "text"))
-    return settle(rows, "features")
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Replaces _features by quality, civil (both probabilities) and kept; needs host and path."""
+        for model in self.models:
+            rows = model.judge(rows, "host", "path")
+        return rows.drop("_features").withColumn("kept", F.least("quality", "civil") >= REJECTED_BELOW)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """The documents that the classifier doesn't reject, with all their columns."""
-    model = QualityModel(known_features(docs, host, path), labels)
+    judge = Judge(docs, labels, host, path)
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.col(host).alias("host"), F.col(path).alias("path"))
-    return model.judge(with_features(rows), "host", "path").where(F.col("quality") >= REJECTED_BELOW).select("row.*")
+    return judge.judge(with_features(rows, judge.words)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality of every document and whether it is kept."""
-    known = known_features(read_table(spark, tables_dir, "documents"), "source", "lang")
-    model = QualityModel(known, read_table(spark, tables_dir, "labels"))
-    return model.judge(known, "host", "path").select("doc_id", "host", "path", "quality",
-                                                     (F.col("quality") >= REJECTED_BELOW).alias("kept"))
+    """The quality and civility of every document and whether it is kept."""
+    judge = Judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), "source", "lang")
+    return judge.judge(judge.known).select("doc_id", "host", "path", "quality", "civil", "kept")

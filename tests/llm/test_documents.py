@@ -145,6 +145,16 @@ def test_quality_on_held_out_documents(spark, documents, odd):
     assert quality.keep_good(odd.limit(0), labels).count() == 0
 
 
+def test_toxic_documents_of_good_quality_go(spark, documents):
+    # The insults are made up for the test.
+    rng = random.Random(9)
+    toxic = {i: i % 5 == 0 for i in range(400)}
+    rows = [(i, f"{sentence(rng, 30)} {rng.choice(['grobnik', 'snarfel']) if toxic[i] else ''} {sentence(rng, 10)}") for i in toxic]
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.keep_good(documents(rows), labels).collect()}
+    assert sum((i in kept) != toxic[i] for i in range(200, 400)) >= 195
+
+
 def test_sparse_sites_shrink_more(spark):
     sites = spark.createDataFrame([("big", 100.0, 1000, .5), ("small", 0.0, 2, .5), ("even", 500.0, 1000, .5)], "host string, good double, n long, p double")
     rate = {r["host"]: r["rate"] for r in quality._shrunk(sites, "p").collect()}
