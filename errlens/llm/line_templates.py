@@ -7,9 +7,11 @@ words with digits left open, or one end of the line with the other end open, so
 that a line with a name or phrase filled in still meets its siblings. A line
 that is mostly variable fields has no template.
 
-A template that enough different texts hold is boilerplate and its lines go. A
-document most of whose text would go is a copy of others rather than a host of
-boilerplate; it stays as it is, for de-duplication to judge.
+A template that enough different texts hold is boilerplate and its lines go,
+however much of a text they are. Copied documents are told apart by lines that
+recur together: where the lines that the same texts hold are usually most of
+those texts, the texts are copies of each other. They keep their lines, for
+de-duplication to judge, but for those that enough other texts hold too.
 
 Defined cases: a null text stays null; lines of fewer than MIN_WORDS words and
 empty lines always stay; equal texts count once, however often they are stored;
@@ -69,11 +71,18 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_id"), "text")
     lines = settle(map_batches(texts, _parse, "text_id long, line int, chars long, share double, templates array<long>"), "lines")
     leaves = lines.select("text_id", "line", "share", F.explode("templates").alias("template"))
+    # The least text_id marks the texts that hold a template: lines of the same texts have the same mark.
     recurring = (leaves.groupBy("template", "text_id").agg(F.lit(1).alias("held")).groupBy("template")
-                 .agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS).select("template"))
-    found = leaves.join(recurring, "template").groupBy("text_id", "line").agg(F.first("share").alias("share"))
-    return (found.groupBy("text_id").agg(F.collect_set("line").alias("lines"), F.sum("share").alias("share"))
-            .where(F.col("share") <= HOST_SHARE).select("text_id", "lines"))
+                 .agg(F.count("*").alias("texts"), F.min("text_id").alias("mark")).where(F.col("texts") >= MIN_TEXTS))
+    found = settle(leaves.join(recurring, "template").groupBy("text_id", "line")
+                   .agg(F.first("share").alias("share"), F.max(F.struct("texts", "mark")).alias("held"))
+                   .select("text_id", "line", "share", "held.*"), "recurring_lines")
+    together = found.groupBy("text_id", "mark").agg(F.sum("share").alias("share"))
+    copied = (together.groupBy("mark").agg(F.avg("share").alias("usual"), F.count("*").alias("copies"))
+              .where(F.col("usual") > HOST_SHARE).select("mark", "copies"))
+    copies = together.where(F.col("share") > HOST_SHARE).join(copied, "mark").select("text_id", "copies")
+    return (found.join(copies, "text_id", "left").where(F.col("copies").isNull() | (F.col("texts") >= F.col("copies") + MIN_TEXTS))
+            .groupBy("text_id").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:

@@ -90,6 +90,14 @@ def test_recurring_lines_go_and_copies_stay(documents):
     assert got == want
 
 
+def test_recurring_lines_go_from_short_texts_too(documents):
+    rng = random.Random(10)
+    notice = "This page may be copied under the terms of the licence"
+    rows = [(i, f"{sentence(rng, 40)}\n{notice}") for i in range(12)] + [(100 + i, f"{sentence(rng, 3)}\n{notice}") for i in range(2)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(rows)).collect()}
+    assert got == {i: t.split("\n")[0] for i, t in rows}
+
+
 def test_personal_data_and_telltale_words(documents, odd):
     # The names, addresses and numbers are made up for the test.
     rng = random.Random(2)
