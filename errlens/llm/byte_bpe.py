@@ -7,6 +7,10 @@ recomputes it from the edit up to the point where it agrees with the old table
 again. A token may follow another when merging the two tokens' bytes in rank
 order would leave the boundary between them in place.
 
+Only vocabulary words that end with the prefix can come last. An automaton over the
+vocabulary names them in one pass over the bytes, so a long string without any
+white space costs little more than the same text in words.
+
 Texts are first cut by a split pattern, and each match is encoded by itself.
 Workers keep the ids of frequent words, so most text costs one look-up a word.
 
@@ -22,6 +26,7 @@ import os
 from functools import lru_cache
 from struct import pack
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -37,23 +42,34 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 # No match runs from a visible character into white space, nor over a space that stands before a visible one.
 WORD_START = regex.compile(r" (?=\P{White_Space})")
 RARE_SPACE = regex.compile(r"[\0\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_WORDS = 600_000
+# Most words, and pairs of neighbouring tokens, that a worker keeps: about 60 MB together.
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 200_000
 CACHED_LENGTH = 64
 
 
+def read_words(path: str) -> list[bytes]:
+    """The vocabulary's words by rank."""
+    with open(path, "rb") as f:
+        ranks = {int(rank): base64.b64decode(word) for word, rank in map(bytes.split, f)}
+    return [ranks.get(rank, b"") for rank in range(max(ranks) + 1)]
+
+
 class Vocabulary:
     """Tokens by rank, and the two parts that merging made each of them from."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as f:
-            self.ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, f)}
-        self.words = [b""] * (max(self.ranks.values()) + 1)
-        for word, rank in self.ranks.items():
-            self.words[rank] = word
+        self.words = read_words(path)
+        self.ranks = {word: rank for rank, word in enumerate(self.words) if word}
         self.longest = max(map(len, self.ranks))
         self.parts: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
+        # Finds the vocabulary words that end at each byte, longest first. Bytes stand as characters of the same number.
+        self.endings = ahocorasick.Automaton()
+        for word, rank in self.ranks.items():
+            self.endings.add_word(word.decode("latin-1"), (rank, len(word)))
+        self.endings.make_automaton()
         for word, rank in sorted(self.ranks.items(), key=lambda item: item[1]):
             self.parts[rank] = (rank, rank)
             for cut in range(1, len(word)):
@@ -86,23 +102,23 @@ class Vocabulary:
     def extend(self, last: list[int], data: bytes, until: int | None = None) -> list[int]:
         """Add to ``last`` the last token of each further prefix of ``data``.
         ``last[i]`` belongs to the prefix of ``i`` bytes; ``last[0]`` is -1."""
-        ranks, longest, neighbours = self.ranks, self.longest, self.neighbours
-        if len(neighbours) > CACHED_WORDS:
+        neighbours, number = self.neighbours, len(self.words)
+        if len(neighbours) > CACHED_PAIRS:
             neighbours.clear()
-        for end in range(len(last), (len(data) if until is None else until) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
-                if token is None:
+        # Earlier tokens can't end beyond the table, so the search begins one token's length before its end.
+        offset = max(0, len(last) - self.longest)
+        for at, (token, size) in self.endings.iter(data[offset:until].decode("latin-1")):
+            end = offset + at + 1
+            if end < len(last):
+                continue
+            if size < end:
+                left = last[end - size]
+                fits = neighbours.get(left * number + token)
+                if fits is None:
+                    fits = neighbours[left * number + token] = self.may_follow(left, token)
+                if not fits:
                     continue
-                if start:
-                    pair = last[start], token
-                    fits = neighbours.get(pair)
-                    if fits is None:
-                        fits = neighbours[pair] = self.may_follow(*pair)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+            last.append(token)
         return last
 
     def replace(self, last: list[int], data: bytes, start: int, stop: int, new: bytes) -> tuple[list[int], bytes]:
@@ -156,7 +172,6 @@ class TextEncoder:
         self.vocabulary = Vocabulary(path)
         self.matches = regex.compile(pattern).findall
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _cut(self, text: str) -> list[str]:
         """Words that the split pattern never matches across."""
@@ -168,23 +183,21 @@ class TextEncoder:
         return [text[a:b] for a, b in zip(starts, starts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for cache in (self.words, self.pieces):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
         cut = [self._cut(text) for text in texts]
         new_words: set[str] = set()
         for words in cut:
             new_words.update(set(words).difference(self.words))
         matches = {word: self.matches(word) for word in new_words}
-        new = sorted({p.encode() for found in matches.values() for p in found if p not in self.pieces})
-        for piece, ids in zip(new, self.vocabulary.encode_sorted(new)):
-            self.pieces[piece.decode()] = pack(f"<{len(ids)}I", *ids)
+        new = sorted({piece.encode() for found in matches.values() for piece in found})
+        pieces = {piece.decode(): pack(f"<{len(ids)}I", *ids) for piece, ids in zip(new, self.vocabulary.encode_sorted(new))}
         for word, found in matches.items():
-            self.words[word] = b"".join([self.pieces[piece] for piece in found])
-        ids = [b"".join([self.words[word] for word in words]) for words in cut]
-        for cache, added in ((self.words, new_words), (self.pieces, map(bytes.decode, new))):
-            for long in [word for word in added if len(word) > CACHED_LENGTH]:
-                del cache[long]
+            self.words[word] = b"".join(map(pieces.__getitem__, found))
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for word in new_words:
+            if len(word) > CACHED_LENGTH:
+                del self.words[word]
         return ids
 
 
@@ -220,7 +233,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     path = ranks_path or _default_ranks()
 
     def decode(batches):
-        words = np.array(text_encoder(path, SPLIT_PATTERN).vocabulary.words, dtype=object)
+        words = np.array(read_words(path), dtype=object)
         for batch in batches:
             for part in in_small_batches(batch, "token_ids"):
                 texts = [b"".join(words[np.frombuffer(ids, "<u4")].tolist()) for ids in part.column("token_ids").to_pylist()]
