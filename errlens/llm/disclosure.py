@@ -20,15 +20,17 @@ gives no rows; further columns pass through.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from hashlib import blake2b
+from itertools import accumulate
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, settle
+from .tables import read_table, settle, text_id
 from .workers import in_small_batches, map_batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -96,20 +98,26 @@ PLACE = "struct<word: string, start: long, stop: long>"
 
 def _near(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
     """Each value with the words that stand near it and a digest of its context."""
+    starts = [start for start, _, _ in spans]
+    reach = list(accumulate((stop for _, _, stop in spans), max))  # how far the spans up to each one go
+
+    def within_a_span(word: re.Match) -> bool:
+        before = bisect_left(starts, word.end())
+        return before > 0 and reach[before - 1] > word.start()
+
     out = []
     for start, _, stop in spans:
         low, high = max(0, start - NEAR_CHARS), min(len(text), stop + NEAR_CHARS)
         words = [m[0].lower() for m in WORD.finditer(text, low, high)
-                 if not any(a < m.end() and m.start() < b for a, _, b in spans)
                  # Words cut by the window's edge are left out.
-                 and (m.start() > low or low == 0) and (m.end() < high or high == len(text))]
+                 if (m.start() > low or low == 0) and (m.end() < high or high == len(text)) and not within_a_span(m)]
         context = blake2b("\n".join(words).encode(), digest_size=16).digest()
         out.append({"value": text[start:stop].lower(), "context": context, "words": words})
     return out
 
 
 def _scan(batches):
-    schema = pa.schema([("text_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("stop", pa.int64())]))),
+    schema = pa.schema([("text_id", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("stop", pa.int64())]))),
                         ("near", pa.list_(pa.struct([("value", pa.string()), ("context", pa.binary()), ("words", pa.list_(pa.string()))])))])
     for batch in batches:
         for part in in_small_batches(batch, "text"):
@@ -142,17 +150,17 @@ def _word_counts(copied: bytes):
     """How many texts hold each word, summed up per task as far as memory allows.
     Texts that may be stored several times keep their text_id, to count once."""
     def count(batches):
-        counts: Counter[tuple[int | None, str]] = Counter()
+        counts: Counter[tuple[bytes | None, str]] = Counter()
 
         def rows():
             ids, words = zip(*counts) if counts else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(words, pa.string()),
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(words, pa.string()),
                                                pa.array(counts.values(), pa.int64())], ["text_id", "word", "n"])
 
         for batch in batches:
             for part in in_small_batches(batch, "text"):
                 for text_id, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
-                    own = text_id if _may_hold(copied, text_id) else None
+                    own = text_id if _may_hold(copied, crc32(text_id)) else None
                     counts.update({(own, word.lower()) for word in WORD.findall(text)})
                     if len(counts) > COUNTED_WORDS:
                         yield rows()
@@ -174,7 +182,8 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
         return together.select("value", "word", F.lit("word").alias("kind"))
     copies = settle(texts.groupBy("text_id").agg(F.count("*").alias("copies")), "copies")
     n = copies.count()
-    counted = map_batches(texts, _word_counts(_filter_of(copies.where("copies > 1"), "text_id")), "text_id long, word string, n long")
+    repeated = copies.where("copies > 1").select(F.crc32("text_id").alias("code"))
+    counted = map_batches(texts, _word_counts(_filter_of(repeated, "code")), "text_id binary, word string, n long")
     once = F.when(F.col("text_id").isNull(), F.sum("n")).otherwise(1)
     counts = (counted.join(together.select("word").distinct(), "word", "left_semi").groupBy("text_id", "word").agg(once.alias("n"))
               .groupBy("word").agg(F.sum("n").alias("n_word")))
@@ -186,7 +195,7 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _places(wanted: bytes):
     """Where the words of a filter stand in each text, outside of its values."""
-    schema = pa.schema([("text_id", pa.int64()), ("places", pa.list_(pa.struct(
+    schema = pa.schema([("text_id", pa.binary()), ("places", pa.list_(pa.struct(
         [("word", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])))])
 
     def find(batches):
@@ -211,17 +220,17 @@ def _places(wanted: bytes):
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
-    """text_id (xxhash64 of the text) and spans (array of start, kind, stop; kinds
+    """text_id and spans (array of start, kind, stop; kinds
     number KINDS and then WORD_KINDS) of every text that holds personal data."""
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    found = settle(map_batches(texts, _scan, f"text_id long, spans array<{SPAN}>, near array<{VALUE}>").dropDuplicates(["text_id"]),
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", text_id(F.col("text")))
+    found = settle(map_batches(texts, _scan, f"text_id binary, spans array<{SPAN}>, near array<{VALUE}>").dropDuplicates(["text_id"]),
                    "personal_data")
     number = F.when(F.col("kind") == "word", len(KINDS)).otherwise(len(KINDS) + 1)
     words = settle(disclosing_words(found, texts).groupBy("word").agg(F.max(number).alias("kind")), "disclosing_words")
     if words.isEmpty():
         return found.select("text_id", F.array_sort("spans").alias("spans"))
     wanted = _filter_of(words.select(F.crc32(F.col("word").cast("binary")).alias("code")), "code")
-    places = map_batches(texts, _places(wanted), f"text_id long, places array<{PLACE}>").dropDuplicates(["text_id"])
+    places = map_batches(texts, _places(wanted), f"text_id binary, places array<{PLACE}>").dropDuplicates(["text_id"])
     added = (places.select("text_id", F.explode("places").alias("p")).select("text_id", "p.*").join(words, "word")
              .groupBy("text_id").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("added")))
     none = F.array().cast(f"array<{SPAN}>")
@@ -250,7 +259,7 @@ def _masked(batches):
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing words masked in their texts."""
-    marked = (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_id"))
+    marked = (docs.select(F.struct(*docs.columns).alias("row"), text_id(F.col("text")).alias("text_id"))
               .join(find_disclosures(docs), "text_id", "left").select("row.*", "spans"))
     return map_batches(marked, _masked, docs._jdf.schema().toDDL())
 
@@ -263,7 +272,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["stop"].cast("string"))), ",")
     found = settle(find_disclosures(docs), "disclosures")
-    rows = (docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")).join(found, "text_id", "left")
+    rows = (docs.select("doc_id", text_id(F.coalesce("text", F.lit(""))).alias("text_id")).join(found, "text_id", "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))))
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
     return rows.select("doc_id", *map(count, range(len(KINDS))),

@@ -3,7 +3,8 @@
 Every vector is projected onto a number of random lines, and each line keeps the
 projections in sorted order. A query opens a window around its own projection on
 every line; the windows widen by a constant factor from round to round (virtual
-rehashing), and each vector counts the lines on which it lies inside. Vectors
+rehashing), and each vector counts the lines on which it lies inside. The first
+windows hold half of a line: below that, only copies collide often enough. Vectors
 that reach the collision threshold are verified by their exact inner product.
 Windows widen until enough vectors were verified or every vector was counted.
 
@@ -32,9 +33,9 @@ from .workers import ship_package
 LINES = 64
 # Share of the lines on which a vector has to fall into the window.
 COLLISIONS = 0.7
-WIDENING = 1.5
+WIDENING = 1.15
 # Share of a block that is verified before the windows stop widening.
-VERIFIED = 0.15
+VERIFIED = 0.25
 BLOCK_ROWS = 8_192
 QUERY_BLOCK_ROWS = 2_048
 
@@ -54,20 +55,23 @@ def _search(queries: np.ndarray, vectors: np.ndarray, lines: np.ndarray, longest
     places = vectors @ lines[:-1] + lift[:, None] * lines[-1]
     order = np.argsort(places, axis=0)
     places = np.take_along_axis(places, order, 0)
-    order = np.ascontiguousarray(order.T)
+    # Where each vector stands on each line: it lies in a window if its rank does.
+    ranks = np.empty(order.T.shape, np.uint16 if len(vectors) < 1 << 16 else np.uint32)
+    np.put_along_axis(ranks, order.T, np.arange(len(vectors), dtype=ranks.dtype)[None, :], 1)
     needed = int(np.ceil(COLLISIONS * lines.shape[1]))
-    # The first window holds a few vectors on an average line.
-    first = max(float(np.median(places[-1] - places[0])) / len(vectors) * enough, 1e-9)
+    quarter = len(vectors) // 4
+    middle, extent = places[-1 - quarter] - places[quarter], places[-1] - places[0]
+    width = max(float(np.median(middle)) / 2, float(np.median(extent)) / 100, 1e-9)
     asked = queries @ lines[:-1]
-    waiting, width = np.arange(len(queries)), first
+    waiting = np.arange(len(queries))
     while len(waiting):
         low, high = (np.stack([np.searchsorted(places[:, i], asked[waiting, i] + side * width, where)
                                for i in range(lines.shape[1])], axis=1) for side, where in ((-1, "left"), (1, "right")))
         narrow = []
         for query, starts, ends in zip(waiting, low, high):
-            inside = np.concatenate([order[i, a:b] for i, (a, b) in enumerate(zip(starts, ends))])
-            found = np.flatnonzero(np.bincount(inside, minlength=len(vectors)) >= needed)
-            if len(found) >= enough or len(inside) == order.size:
+            inside = ranks - starts.astype(ranks.dtype)[:, None] < (ends - starts).astype(ranks.dtype)[:, None]
+            found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= needed)
+            if len(found) >= enough or (ends - starts).sum() == order.size:
                 yield query, found
             else:
                 narrow.append(query)
@@ -100,11 +104,17 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, seed: int = 7) -> Da
         by_vector = np.argsort(which.ravel(), kind="stable")
         starts = np.searchsorted(which.ravel()[by_vector], np.arange(len(distinct) + 1))
         question = np.stack(asked["embedding"].to_numpy()).astype("float64")
+        # Single precision sorts out the vectors that can't be among the best; the others get their exact score.
+        rough = (distinct / longest).astype("float32")
+        rough_question = (question / np.sqrt((question ** 2).sum(1, keepdims=True))).astype("float32")
         enough = max(20 * k, int(VERIFIED * len(distinct)))
         out = []
         own_ids = asked["vec_id"].to_numpy()
         for at, found in _search(question, distinct, lines, longest, enough):
-            own_id, scores = own_ids[at], (distinct[found] * question[at]).sum(1)
+            own_id, guess = own_ids[at], rough[found] @ rough_question[at]
+            if len(found) > k:
+                found = found[guess >= np.partition(guess, -k - 1)[-k - 1] - 1e-5]
+            scores = (distinct[found] * question[at]).sum(1)
             # Only vectors at least as near as the k-th, each with the smallest ids that an answer can hold.
             best = np.flatnonzero(scores >= (np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf))
             for i in best:

@@ -30,7 +30,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, settle
+from .tables import read_table, settle, text_id
 from .workers import in_small_batches, map_batches
 
 # Sites are sent to every task up to this many, and joined by a shuffle beyond.
@@ -80,7 +80,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[float, fl
     """Words that toxic texts hold clearly more often than civil ones: the root of
     each one's likelihood ratio, and its log-odds. Equal texts count once."""
     truth = labels.where("civil IS NOT NULL").groupBy("doc_id").agg((F.min("civil") < 1).alias("toxic"))
-    truth = settle(docs.select("doc_id", F.xxhash64("text").alias("text_id")).join(truth, "doc_id").groupBy("text_id")
+    truth = settle(docs.select("doc_id", text_id(F.col("text")).alias("text_id")).join(truth, "doc_id").groupBy("text_id")
                    .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"), "toxic_labels")
     texts = {r["toxic"]: r["count"] for r in truth.groupBy("toxic").count().collect()}
     if len(texts) < 2:
@@ -105,17 +105,17 @@ def toxic_evidence(text: str, words: dict[str, tuple[float, float]]) -> list[flo
     return [max((strength for strength, _ in found), default=0.0), sum(odds for _, odds in found)]
 
 
-def with_features(rows: DataFrame, words: dict[str, tuple[float, float]]) -> DataFrame:
-    """The rows with _features in place of their text."""
+def with_features(rows: DataFrame, words: dict[str, tuple[float, float]], keep_text: bool = False) -> DataFrame:
+    """The rows with _features, in place of their text unless it is kept."""
     def add(batches):
         for batch in batches:
             for part in in_small_batches(batch, "text"):
-                found = [features(text) + toxic_evidence(text, words) for text in part.column("text").to_pylist()]
-                yield part.drop_columns(["text"]).append_column("_features", pa.array(found, pa.list_(pa.float64())))
+                texts = (text or "" for text in part.column("text").to_pylist())
+                found = pa.array([features(text) + toxic_evidence(text, words) for text in texts], pa.list_(pa.float64()))
+                yield (part if keep_text else part.drop_columns(["text"])).append_column("_features", found)
 
-    others = rows.drop("text")
-    return map_batches(rows.withColumn("text", F.coalesce("text", F.lit(""))), add,
-                       f"{others._jdf.schema().toDDL()}, _features array<double>")
+    returned = rows if keep_text else rows.drop("text")
+    return map_batches(rows, add, f"{returned._jdf.schema().toDDL()}, _features array<double>")
 
 
 def _shrunk(sites: DataFrame, prior: str) -> DataFrame:
@@ -194,8 +194,11 @@ class Judge:
 def keep_good(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """The documents that the classifier doesn't reject, with all their columns."""
     judge = Judge(docs, labels, host, path)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.col(host).alias("host"), F.col(path).alias("path"))
-    return judge.judge(with_features(rows, judge.words)).where("kept").select("row.*")
+    # Numbered names can't clash with those that judging adds; each text goes to the workers once.
+    held = {name: "text" if name == "text" else f"_{i}" for i, name in enumerate(docs.columns)}
+    rows = docs.select(*[F.col(name).alias(own) for name, own in held.items()], F.col(host).alias("host"), F.col(path).alias("path"))
+    judged = judge.judge(with_features(rows, judge.words, keep_text=True))
+    return judged.where("kept").select(*[F.col(own).alias(name) for name, own in held.items()])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,3 +28,8 @@ def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else. Pure ASCII text takes the fast built-in."""
     ascii_only = F.octet_length(text) == F.char_length(text)
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+
+
+def text_id(text: Column) -> Column:
+    """16 bytes that name a text: no two texts of any corpus share them by chance."""
+    return F.unhex(F.md5(text))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 import errlens
 
 BATCH_BYTES = 4 << 20
+# Spark sends up to 64 MB to a Python worker at once, and both sides hold them.
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: set[str] = set()
 
@@ -31,8 +33,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package at hand."""
-    ship_package(df.sparkSession)
+    """``mapInArrow`` with this package at hand. Batches have about 8 MB unless the application sets a size."""
+    spark = df.sparkSession
+    ship_package(spark)
+    if not spark.sparkContext.getConf().contains(ARROW_BYTES):
+        spark.conf.set(ARROW_BYTES, "8m")
     return df.mapInArrow(function, schema)
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -139,6 +140,35 @@ def test_address_spans_equal_the_plain_pattern():
         assert disclosure.emails(text) == [m.span() for m in plain], text
 
 
+# The plain patterns of each kind; addresses, cards and numbers in the test are made up.
+PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def holds(kind: str, match: str) -> bool:
+    digits = [int(c) for c in match if c.isdigit()]
+    doubled = [sum(divmod(2 * d, 10)) for d in digits[-2::-2]]
+    return {"email": True, "ip": kind != "ip" or all(int(part) <= 255 for part in match.split(".")),
+            "card": 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+
+
+def test_spans_of_all_kinds_equal_the_plain_patterns():
+    rng, parts = random.Random(8), ["4111 1111 1111 1111", "+49 (30) 123-4567", "10.0.0.256", "10.0.0.25", ".", "1", "-", " ", "+", "a@b.c", "@", "x", "79927398713"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
+        want = [(m.start(), number, m.end()) for number, (kind, pattern) in enumerate(PLAIN.items())
+                for m in re.finditer(pattern, text) if holds(kind, m[0])]
+        assert disclosure.personal_data(text) == sorted(want), text
+
+
+def test_a_text_full_of_addresses_takes_seconds():
+    text = " ".join(f"name{i} user{i}@host{i % 90}.example" for i in range(50_000))
+    began = time.process_time()
+    near = disclosure._near(text, disclosure.personal_data(text))
+    assert time.process_time() - began < 20
+    assert len(near) == 50_000 and near[7]["words"] == [f"name{i}" for i in range(5, 11)]
+
+
 def test_quality_on_held_out_documents(spark, documents, odd):
     rng, rows, good = random.Random(5), [], {}
     for i in range(400):
