@@ -19,9 +19,9 @@ import argparse
 import inspect
 import sys
 
-from errlens.plans import browse, exports, extraction, history, importer, loglines, maintenance, redaction, reports, schedule, streams
+from errlens.plans import browse, exports, extraction, health, history, importer, loglines, maintenance, redaction, reports, schedule, streams
 
-MODULES = [reports, schedule, browse, exports, extraction, importer, loglines, maintenance, redaction, streams]
+MODULES = [reports, health, schedule, browse, exports, extraction, importer, loglines, maintenance, redaction, streams]
 STORE_JOBS = [history.import_error_dir, history.ignore_stored_types, history.unignore_stored_types,
               history.mark_stored_analyzed]
 

@@ -9,8 +9,11 @@ reaches get the same rule table as the Spark-side text redaction.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from errlens.functions import redact as rd
@@ -156,3 +159,23 @@ def sanitize_records(df: DataFrame, site: rd.Site, mask: bool = True) -> DataFra
     if "user_agent" in df.columns:
         out = hash_user_agents(out)
     return out
+
+
+def shareable_occurrences(occ: DataFrame, types: DataFrame, requests: DataFrame, site: rd.Site) -> DataFrame:
+    """The occurrences that have a request record, with stack and request, fit for people outside the team.
+
+    Redaction applies whatever the masking setting is. Stacks are redacted once per
+    error type, before they meet the occurrences.
+    """
+    stacks = scrub_call_args(types.select("fingerprint", "stack", F.col("ignored").alias("error_ignored")))
+    stacks = redact_text(stacks, ["stack"], site, sharing=True)
+    request = sanitize_records(requests.drop("stack").dropDuplicates(["id"]), site)
+    chosen = occ.select("id", "ts", "severity", "message", "file", "line", "code", "fingerprint").join(request, "id")
+    shared = shorten_paths(redact_text(chosen, ["message"], site, sharing=True)).join(stacks, "fingerprint", "left")
+    return shared.select("id", "ts", "severity", "message", "file", "line", "code", "stack", "request_data", "ip_address",
+                         "session_id", "user_agent_hash", F.coalesce("error_ignored", F.lit(False)).alias("error_ignored"))
+
+
+def readable_addresses(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows in which one of the text columns still holds an e-mail address."""
+    return df.filter(reduce(Column.__or__, [F.coalesce(F.col(c).rlike(rd.EMAIL), F.lit(False)) for c in cols]))
