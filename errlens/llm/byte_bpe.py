@@ -42,9 +42,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 # No match runs from a visible character into white space, nor over a space that stands before a visible one.
 WORD_START = regex.compile(r" (?=\P{White_Space})")
 RARE_SPACE = regex.compile(r"[\0\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-# Most words, and pairs of neighbouring tokens, that a worker keeps: about 60 MB together.
-CACHED_WORDS = 250_000
-CACHED_PAIRS = 200_000
+# Most words, and pairs of neighbouring tokens, that a worker keeps: about 100 MB together.
+CACHED_WORDS = 400_000
+CACHED_PAIRS = 300_000
 CACHED_LENGTH = 64
 
 
