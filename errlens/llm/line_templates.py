@@ -13,6 +13,10 @@ recur together: where the lines that the same texts hold are usually most of
 those texts, the texts are copies of each other. They keep their lines, for
 de-duplication to judge, but for those that enough other texts hold too.
 
+A line of LONG_WORDS words or more is too long to recur by chance: it goes as
+soon as two texts hold it that are not alike. Texts are alike when they have
+most of their words in common, by a sketch of each text's words.
+
 Defined cases: a null text stays null; lines of fewer than MIN_WORDS words and
 empty lines always stay; equal texts count once, however often they are stored;
 a line repeated inside one text counts once; an empty table gives no rows;
@@ -23,12 +27,13 @@ from __future__ import annotations
 
 import re
 from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, settle
+from .tables import read_table, settle, text_id
 from .workers import in_small_batches, map_batches
 
 MIN_WORDS = 4
@@ -37,6 +42,8 @@ LEADING_WORDS = 2
 FIXED_WORDS = 6
 MIN_TEXTS = 5
 HOST_SHARE = 0.5
+LONG_WORDS = 50
+SKETCH_WORDS = 32
 VARIABLE = re.compile(r"\S*\d\S*")
 
 
@@ -53,27 +60,47 @@ def templates(line: str) -> list[int]:
     return [int.from_bytes(blake2b("\n".join(branch + leaf).encode(), digest_size=8).digest(), signed=True) for leaf in leaves]
 
 
+def sketch(text: str) -> list[int]:
+    """The least hashes of the text's different words: alike texts have most of them in common."""
+    return sorted({crc32(word.encode("utf-8", "replace")) for word in set(text.split())})[:SKETCH_WORDS]
+
+
 def _parse(batches):
-    names = ["text_id", "line", "chars", "share", "templates"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+    names = ["text_id", "line", "share", "templates", "sketch"]
+    kinds = [pa.binary(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
     for batch in batches:
         for part in in_small_batches(batch, "text"):
             rows = []
-            for text_id, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
+            for key, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
+                words = None
                 for number, line in enumerate(text.split("\n")):
                     if keys := templates(line):
-                        rows.append((text_id, number, len(line), len(line) / len(text), keys))
+                        long = len(line.split()) >= LONG_WORDS
+                        if long and words is None:
+                            words = sketch(text)
+                        rows.append((key, number, len(line) / len(text), keys, words if long else None))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
 
 
+def _long_passages(lines: DataFrame) -> DataFrame:
+    """text_id and line of the long lines that texts unlike each other hold.
+
+    Alike texts begin their sketches with the same hashes, so the first and the
+    last sketch in order are of unlike texts if any two of a template are."""
+    held = lines.where("sketch IS NOT NULL").select("text_id", "line", "sketch", F.explode("templates").alias("template"))
+    ends = held.groupBy("template").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high"))
+    unlike = 3 * F.size(F.array_intersect("low", "high")) < 2 * F.least(F.size("low"), F.size("high"))
+    return held.select("text_id", "line", "template").join(ends.where(unlike).select("template"), "template").select("text_id", "line")
+
+
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
-    """text_id (xxhash64 of the text) and lines, the numbers from 0 of its lines to drop."""
-    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_id"), "text")
-    lines = settle(map_batches(texts, _parse, "text_id long, line int, chars long, share double, templates array<long>"), "lines")
+    """text_id (as ``tables.text_id`` gives it) and lines, the numbers from 0 of its lines to drop."""
+    texts = docs.where("text IS NOT NULL").select(text_id("text").alias("text_id"), "text")
+    lines = settle(map_batches(texts, _parse, "text_id binary, line int, share double, templates array<long>, sketch array<long>"), "lines")
     leaves = lines.select("text_id", "line", "share", F.explode("templates").alias("template"))
-    # The least text_id marks the texts that hold a template: lines of the same texts have the same mark.
+    # The least hash of a text marks the texts that hold a template: lines of the same texts have the same mark.
     recurring = (leaves.groupBy("template", "text_id").agg(F.lit(1).alias("held")).groupBy("template")
-                 .agg(F.count("*").alias("texts"), F.min("text_id").alias("mark")).where(F.col("texts") >= MIN_TEXTS))
+                 .agg(F.count("*").alias("texts"), F.min(F.xxhash64("text_id")).alias("mark")).where(F.col("texts") >= MIN_TEXTS))
     found = settle(leaves.join(recurring, "template").groupBy("text_id", "line")
                    .agg(F.first("share").alias("share"), F.max(F.struct("texts", "mark")).alias("held"))
                    .select("text_id", "line", "share", "held.*"), "recurring_lines")
@@ -81,13 +108,13 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     copied = (together.groupBy("mark").agg(F.avg("share").alias("usual"), F.count("*").alias("copies"))
               .where(F.col("usual") > HOST_SHARE).select("mark", "copies"))
     copies = together.where(F.col("share") > HOST_SHARE).join(copied, "mark").select("text_id", "copies")
-    return (found.join(copies, "text_id", "left").where(F.col("copies").isNull() | (F.col("texts") >= F.col("copies") + MIN_TEXTS))
-            .groupBy("text_id").agg(F.collect_set("line").alias("lines")))
+    dropped = found.join(copies, "text_id", "left").where(F.col("copies").isNull() | (F.col("texts") >= F.col("copies") + MIN_TEXTS))
+    return (dropped.select("text_id", "line").union(_long_passages(lines)).groupBy("text_id").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """The documents without recurring lines."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_id("text").alias("text_id"))
     kept = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.array_contains("lines", i)), "\n")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept)
     return rows.join(boilerplate_lines(docs), "text_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -99,6 +99,32 @@ def test_recurring_lines_go_from_short_texts_too(documents):
     assert got == {i: t.split("\n")[0] for i, t in rows}
 
 
+def test_long_passages_go_from_two_texts_on_but_near_copies_keep_them(documents):
+    rng = random.Random(21)
+    passage, quoted = sentence(rng, 60), sentence(rng, 55)
+    rows = [(i, f"{sentence(rng, 70)}\n{passage}\n{sentence(rng, 20)}") for i in range(2)]
+    rows += [(10 + i, f"{sentence(rng, 90)}\n{quoted} page {i}") for i in range(3)]
+    shared, edited = sentence(rng, 60), [sentence(rng, 12) for _ in range(12)]
+    rows += [(20 + i, "\n".join([shared, *(f"{'new' * i} {line} {'end' * i}" for line in edited)])) for i in range(3)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(rows)).collect()}
+    want = {i: t if i >= 20 else "\n".join(line for line in t.split("\n") if passage not in line and quoted not in line) for i, t in rows}
+    assert got == want
+
+
+def test_recurring_lines_equal_a_plain_count(documents):
+    rng = random.Random(22)
+    pool = [sentence(rng, 9) for _ in range(30)]
+    rows = [(i, "\n".join([sentence(rng, 40), *rng.sample(pool, rng.randint(0, 3)), sentence(rng, 40)])) for i in range(60)]
+    rows += [(100 + i, t) for i, t in rows[:9]]
+    holders = defaultdict(set)
+    for _, text in rows:
+        for line in text.split("\n"):
+            holders[line].add(text)
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(documents(rows)).collect()}
+    assert got == {i: "\n".join(line for line in t.split("\n") if len(holders[line]) < line_templates.MIN_TEXTS) for i, t in rows}
+    assert any(len(h) >= line_templates.MIN_TEXTS for h in holders.values()) and any(1 < len(h) < line_templates.MIN_TEXTS for h in holders.values())
+
+
 def test_personal_data_and_telltale_words(documents, odd):
     # The names, addresses and numbers are made up for the test.
     rng = random.Random(2)
