@@ -15,7 +15,7 @@ de-duplication to judge, but for those that enough other texts hold too.
 
 A line of LONG_WORDS words or more is too long to recur by chance: it goes as
 soon as two texts hold it that are not alike. Texts are alike when they have
-most of their words in common, by a sketch of each text's words.
+most of their word pairs in common, by a sketch of each text's pairs.
 
 Defined cases: a null text stays null; lines of fewer than MIN_WORDS words and
 empty lines always stay; equal texts count once, however often they are stored;
@@ -29,6 +29,7 @@ import re
 from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ FIXED_WORDS = 6
 MIN_TEXTS = 5
 HOST_SHARE = 0.5
 LONG_WORDS = 50
-SKETCH_WORDS = 32
+SKETCH_PAIRS = 32
 VARIABLE = re.compile(r"\S*\d\S*")
 
 
@@ -61,8 +62,10 @@ def templates(line: str) -> list[int]:
 
 
 def sketch(text: str) -> list[int]:
-    """The least hashes of the text's different words: alike texts have most of them in common."""
-    return sorted({crc32(word.encode("utf-8", "replace")) for word in set(text.split())})[:SKETCH_WORDS]
+    """The least hashes of the text's pairs of words: alike texts have most of them in common."""
+    codes = np.array([crc32(word.encode("utf-8", "replace")) for word in text.split()], "uint64")
+    pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (np.unique(pairs)[:SKETCH_PAIRS] >> np.uint64(1)).tolist()
 
 
 def _parse(batches):
@@ -89,7 +92,7 @@ def _long_passages(lines: DataFrame) -> DataFrame:
     last sketch in order are of unlike texts if any two of a template are."""
     held = lines.where("sketch IS NOT NULL").select("text_id", "line", "sketch", F.explode("templates").alias("template"))
     ends = held.groupBy("template").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high"))
-    unlike = 3 * F.size(F.array_intersect("low", "high")) < 2 * F.least(F.size("low"), F.size("high"))
+    unlike = 2 * F.size(F.array_intersect("low", "high")) < F.least(F.size("low"), F.size("high"))
     return held.select("text_id", "line", "template").join(ends.where(unlike).select("template"), "template").select("text_id", "line")
 
 
