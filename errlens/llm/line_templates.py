@@ -69,37 +69,41 @@ def sketch(text: str) -> list[int]:
 
 
 def _parse(batches):
-    names = ["text_id", "line", "share", "templates", "sketch"]
-    kinds = [pa.binary(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    names = ["text_id", "line", "share", "templates", "long", "sketch"]
+    kinds = [pa.binary(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.bool_(), pa.list_(pa.int64())]
     for batch in batches:
         for part in in_small_batches(batch, "text"):
             rows = []
             for key, text in zip(part.column("text_id").to_pylist(), part.column("text").to_pylist()):
-                words = None
+                sketched = False
                 for number, line in enumerate(text.split("\n")):
                     if keys := templates(line):
                         long = len(line.split()) >= LONG_WORDS
-                        if long and words is None:
-                            words = sketch(text)
-                        rows.append((key, number, len(line) / len(text), keys, words if long else None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
+                        rows.append((key, number, len(line) / len(text), keys, long, None if sketched or not long else sketch(text)))
+                        sketched = sketched or long
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
 
 
 def _long_passages(lines: DataFrame) -> DataFrame:
     """text_id and line of the long lines that texts unlike each other hold.
 
-    Alike texts begin their sketches with the same hashes, so the first and the
-    last sketch in order are of unlike texts if any two of a template are."""
-    held = lines.where("sketch IS NOT NULL").select("text_id", "line", "sketch", F.explode("templates").alias("template"))
-    ends = held.groupBy("template").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high"))
+    A text's sketch is with its first long line, and only texts that share a
+    template are compared. Alike texts begin their sketches with the same hashes,
+    so the first and the last sketch in order are of unlike texts if any two are."""
+    held = lines.where("long").select("text_id", "line", F.explode("templates").alias("template"))
+    shared = held.groupBy("template").agg(F.min(F.xxhash64("text_id")).alias("low"), F.max(F.xxhash64("text_id")).alias("high")).where("low < high")
+    held = settle(held.join(shared.select("template"), "template").distinct(), "shared_passages")
+    sketches = lines.where("sketch IS NOT NULL").dropDuplicates(["text_id"]).select("text_id", "sketch")
+    ends = (held.select("text_id", "template").distinct().join(sketches, "text_id")
+            .groupBy("template").agg(F.min("sketch").alias("low"), F.max("sketch").alias("high")))
     unlike = 2 * F.size(F.array_intersect("low", "high")) < F.least(F.size("low"), F.size("high"))
-    return held.select("text_id", "line", "template").join(ends.where(unlike).select("template"), "template").select("text_id", "line")
+    return held.join(ends.where(unlike).select("template"), "template").select("text_id", "line")
 
 
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """text_id (as ``tables.text_id`` gives it) and lines, the numbers from 0 of its lines to drop."""
     texts = docs.where("text IS NOT NULL").select(text_id("text").alias("text_id"), "text")
-    lines = settle(map_batches(texts, _parse, "text_id binary, line int, share double, templates array<long>, sketch array<long>"), "lines")
+    lines = settle(map_batches(texts, _parse, "text_id binary, line int, share double, templates array<long>, long boolean, sketch array<long>"), "lines")
     leaves = lines.select("text_id", "line", "share", F.explode("templates").alias("template"))
     # The least hash of a text marks the texts that hold a template: lines of the same texts have the same mark.
     recurring = (leaves.groupBy("template", "text_id").agg(F.lit(1).alias("held")).groupBy("template")
