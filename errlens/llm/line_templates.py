@@ -45,12 +45,13 @@ MIN_TEXTS = 5
 HOST_SHARE = 0.5
 LONG_WORDS = 50
 SKETCH_PAIRS = 32
+DIGIT = re.compile(r"\d")
 VARIABLE = re.compile(r"\S*\d\S*")
 
 
 def templates(line: str) -> list[int]:
     """Keys of the leaves that a line can belong to."""
-    words = VARIABLE.sub("<*>", line).split()
+    words = (VARIABLE.sub("<*>", line) if DIGIT.search(line) else line).split()
     if len(words) < MIN_WORDS:
         return []
     branch = [str(len(words)), *words[:LEADING_WORDS]]
@@ -63,7 +64,7 @@ def templates(line: str) -> list[int]:
 
 def sketch(text: str) -> list[int]:
     """The least hashes of the text's pairs of words: alike texts have most of them in common."""
-    codes = np.array([crc32(word.encode("utf-8", "replace")) for word in text.split()], "uint64")
+    codes = np.fromiter(map(crc32, text.encode("utf-8", "replace").split()), "uint64")
     pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
     return (np.unique(pairs)[:SKETCH_PAIRS] >> np.uint64(1)).tolist()
 
@@ -78,7 +79,7 @@ def _parse(batches):
                 sketched = False
                 for number, line in enumerate(text.split("\n")):
                     if keys := templates(line):
-                        long = len(line.split()) >= LONG_WORDS
+                        long = len(line) >= 2 * LONG_WORDS - 1 and len(line.split()) >= LONG_WORDS
                         rows.append((key, number, len(line) / len(text), keys, long, None if sketched or not long else sketch(text)))
                         sketched = sketched or long
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
