@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from errlens.functions import text as tx
-from errlens.operators.ranking import global_rank, top_k
+from errlens.operators.ranking import global_rank, ntz_literal, top_k
 from errlens.schemas import OCCURRENCE_COLUMNS
 
 LIST_PREVIEW = 100
 PAGE_SIZE = 50
+# Up to this row of the order, each task keeps all rows before the page; beyond it, positions are counted.
+DEEP_ROW = 10_000
 
 # Sortable list columns and the occurrence column behind each.
 SORT_KEYS = {"time": "ts", "ts": "ts", "code": "code", "severity": "severity",
@@ -144,8 +146,39 @@ def sort_order(order: str = "ts", direction: str = "DESC") -> list[Column]:
 
 def page_occurrences(occ: DataFrame, order: str = "ts", direction: str = "DESC", offset: int = 0,
                      limit: int = PAGE_SIZE) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + limit`` of the list order, ranked within the page."""
-    return top_k(occ, sort_order(order, direction), limit, offset=offset)
+    """Rows ``offset + 1`` to ``offset + limit`` of the list order, ranked within the page.
+
+    Deep pages are found by the position of every row's narrow keys, so no task
+    holds more rows as the offset grows.
+    """
+    by = sort_order(order, direction)
+    if offset + limit <= DEEP_ROW:
+        return top_k(occ, by, limit, offset=offset)
+    keys = {SORT_KEYS.get(order, "ts"), "id"}
+    placed = global_rank(occ.select(*keys), by, "_place").filter(F.col("_place").between(offset + 1, offset + limit))
+    return top_k(occ.join(placed.select("id"), "id", "left_semi").select(*occ.columns), by, limit)
+
+
+def page_bookmarks(occ: DataFrame, types: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """First and last row of every page of the visible list, newest first, and the page's length."""
+    ranked = global_rank(hide_ignored(occ.select("ts", "id", "fingerprint"), types).select("ts", "id"), sort_order())
+    page = (F.floor((F.col("rank") - 1) / page_size) + 1).cast("long")
+    ends = ranked.groupBy(page.alias("page")).agg(
+        F.count("*").alias("rows"), F.max(F.struct("ts", "id")).alias("first"), F.min(F.struct("ts", "id")).alias("last"))
+    return ends.select("page", "rows", F.col("first.ts").alias("first_ts"), F.col("first.id").alias("first_id"),
+                       F.col("last.ts").alias("last_ts"), F.col("last.id").alias("last_id"))
+
+
+def open_page(occ: DataFrame, types: DataFrame, bookmarks: DataFrame, page: int) -> DataFrame:
+    """The rows of one page of the visible list: only the time range of its bookmark is read."""
+    mark = bookmarks.filter(F.col("page") == page).first()
+    if mark is None:
+        return occ.limit(0)
+    first, last = ntz_literal(mark["first_ts"]), ntz_literal(mark["last_ts"])
+    place = F.struct("ts", "id")
+    within = place.between(F.struct(last.alias("ts"), F.lit(mark["last_id"]).alias("id")),
+                           F.struct(first.alias("ts"), F.lit(mark["first_id"]).alias("id")))
+    return hide_ignored(occ.filter(F.col("ts").between(last, first) & within), types).select(*occ.columns).orderBy(*sort_order())
 
 
 def browse_occurrences(occ: DataFrame, types: DataFrame, severity=None, term=None, offset: int = 0,

@@ -125,15 +125,19 @@ def is_empty_content(content) -> Column:
     return (F.octet_length(c) == 0) | (c == F.lit(b"0"))
 
 
+def readable_files(raw: DataFrame) -> DataFrame:
+    """Qualifying files that have a time and anything in them."""
+    return (raw.filter(qualifies("path") & F.col("mtime").isNotNull() & F.col("content").isNotNull())
+            .filter(~is_empty_content("content")))
+
+
 def parse_error_files(raw: DataFrame, max_bytes: int = tx.CONTENT_CAP_BYTES) -> DataFrame:
     """One occurrence record per non-empty qualifying file.
 
     Output: ``path, code, ts, severity, message, stack, file, line,
     fingerprint`` plus ``mtime`` and ``base`` for ordering.
     """
-    files = (raw.filter(qualifies("path") & F.col("mtime").isNotNull() & F.col("content").isNotNull())
-             .filter(~is_empty_content("content")))
-    with_text = files.select(
+    with_text = readable_files(raw).select(
         "path", "mtime",
         tx.base_name("path").alias("base"),
         code_of("path").alias("code"),

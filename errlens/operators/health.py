@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from errlens.functions.times import ntz_minus
@@ -36,6 +36,29 @@ def error_trends(occ: DataFrame, types: DataFrame, as_of, days: int = 7) -> Data
     return ranked.select("fingerprint", "current_week", "previous_week", "change", "is_new", "message", "rank")
 
 
+def error_incidents(occ: DataFrame, types: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Flare-ups of each visible error type: runs of occurrences at most ``gap_minutes`` apart.
+
+    Occurrences in one stretch of the clock as long as the gap always belong together. They
+    are merged first, so a type's window holds one row per stretch, however often it occurred.
+    """
+    gap = gap_minutes * 60_000_000
+    micros = lambda time: F.unix_micros(F.col(time).cast("timestamp"))
+    stretches = occ.filter(F.col("fingerprint").isNotNull()).groupBy(
+        "fingerprint", (micros("ts") - F.pmod(micros("ts"), F.lit(gap))).alias("_stretch")).agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("occurrences"),
+        F.count_if(~F.col("analyzed")).alias("unanalyzed"))
+    in_order = Window.partitionBy("fingerprint").orderBy("started")
+    begins = F.coalesce(micros("started") - F.lag(micros("ended")).over(in_order) > gap, F.lit(True))
+    numbered = (stretches.join(types.filter("ignored").select("fingerprint"), "fingerprint", "left_anti")
+                .withColumn("_begins", begins.cast("int")).withColumn("_incident", F.sum("_begins").over(in_order)))
+    incidents = numbered.groupBy("fingerprint", "_incident").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        F.sum("occurrences").alias("occurrences"), F.sum("unanalyzed").alias("unanalyzed"))
+    quiet = F.floor((micros("started") - F.lag(micros("ended")).over(in_order)) / 1_000_000).cast("long")
+    return incidents.select("fingerprint", "started", "ended", "occurrences", "unanalyzed", quiet.alias("quiet_seconds"))
+
+
 def call_path(stack: Column) -> Column:
     """The stack's frames in order, each line without the white space around it."""
     lines = F.transform(F.split(stack, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\r")))

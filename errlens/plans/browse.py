@@ -70,6 +70,12 @@ def page_occurrences(spark, tables_dir, order="file", direction="ASC", offset=10
     return browse.page_occurrences(occ, order, direction, offset, limit).select("rank", "id", "file")
 
 
+def page_bookmarks(spark, tables_dir, page_size=browse.PAGE_SIZE):
+    """Where each page of the visible list begins and ends."""
+    t = _t(spark, tables_dir)
+    return browse.page_bookmarks(t.occurrences, t.error_types, page_size)
+
+
 def count_occurrences(spark, tables_dir, term="database", analyzed=False):
     """Pager count: visible, unanalyzed occurrences matching the search term."""
     t = _t(spark, tables_dir)

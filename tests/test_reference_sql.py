@@ -14,7 +14,7 @@ VIEWS = ["occurrences", "error_types", "raw_files", "ledger", "log_lines", "requ
 # Where each query's runner lives.
 MODULES = ["errlens.plans.reports", "errlens.plans.browse", "errlens.plans.maintenance",
            "errlens.plans.extraction", "errlens.plans.importer", "errlens.plans.loglines", "errlens.plans.redaction",
-           "errlens.plans.streams"]
+           "errlens.plans.streams", "errlens.plans.health"]
 
 
 def runner(name):
