@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from errlens.functions import text as tx
+from errlens.operators import ranking
 from errlens.operators.ranking import global_rank, ntz_literal, top_k
 from errlens.schemas import OCCURRENCE_COLUMNS
 
 LIST_PREVIEW = 100
 PAGE_SIZE = 50
-# Up to this row of the order, each task keeps all rows before the page; beyond it, positions are counted.
-DEEP_ROW = 10_000
 
 # Sortable list columns and the occurrence column behind each.
 SORT_KEYS = {"time": "ts", "ts": "ts", "code": "code", "severity": "severity",
@@ -152,7 +151,7 @@ def page_occurrences(occ: DataFrame, order: str = "ts", direction: str = "DESC",
     holds more rows as the offset grows.
     """
     by = sort_order(order, direction)
-    if offset + limit <= DEEP_ROW:
+    if offset + limit <= ranking.DEEP_ROW:
         return top_k(occ, by, limit, offset=offset)
     keys = {SORT_KEYS.get(order, "ts"), "id"}
     placed = global_rank(occ.select(*keys), by, "_place").filter(F.col("_place").between(offset + 1, offset + limit))

@@ -107,10 +107,20 @@ def stored_codes(occ: DataFrame, among: DataFrame | None = None) -> DataFrame:
     return codes.distinct()
 
 
+def without_text(raw: DataFrame) -> DataFrame:
+    """Paths of files that can't be read (``_no_content``) or hold nothing (``_empty``).
+
+    The filter reaches the Parquet scan, which reads contents only where some are
+    missing or a file is at most one byte long.
+    """
+    few = raw.filter(F.col("content").isNull() | (F.col("length") <= 1))
+    return few.groupBy("path").agg(F.bool_or(F.col("content").isNull()).alias("_no_content"),
+                                   F.bool_or(F.coalesce(ex.is_empty_content("content"), F.lit(False))).alias("_empty"))
+
+
 def _flags(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of, retention_days: int) -> DataFrame:
-    files = qualifying_files(raw).select("path", "base", "code", "mtime", "length", "identity",
-                                         F.col("content").isNull().alias("_no_content"),
-                                         ex.is_empty_content("content").alias("_empty"))
+    files = (qualifying_files(raw).select("path", "base", "code", "mtime", "length", "identity")
+             .join(without_text(raw), "path", "left").withColumn("_no_content", F.coalesce("_no_content", F.lit(False))))
     led = ledger.select("path", F.col("file_id").alias("_lid"), F.col("last_offset").alias("_off"))
     known = stored_codes(occ, files).withColumn("_stored", F.lit(True))
     f = (files.join(led, "path", "left")
@@ -140,8 +150,7 @@ def import_outcomes(raw: DataFrame, ledger: DataFrame, occ: DataFrame, as_of,
     """
     f = _flags(raw, ledger, occ, as_of, retention_days)
     if materialize:
-        # The flags are read three times (winners, cutoff, outcomes); a reliable
-        # checkpoint of this narrow frame reads the file content only once.
+        # The flags are read three times: for winners, cutoff and outcomes.
         shared_dir(f.sparkSession)
         f = f.checkpoint(eager=True)
     winners = (f.filter("_candidate").groupBy("code")

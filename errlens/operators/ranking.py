@@ -12,8 +12,8 @@ into one task. These helpers avoid that:
   counts of the earlier partitions. The only small table is one row per
   partition.
 * ``nth_row`` finds the row at position ``n`` of an order led by a time column:
-  per-day counts (one row per day) locate its day, and ``global_rank`` over that
-  day's rows finds it.
+  per-day counts (one row per day) locate its day, and a sort of that day's rows
+  finds it.
 * ``prefix_count`` gives every row the number of flagged rows before it (a
   distributed prefix sum, built like ``global_rank``).
 """
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from errlens.session import shared_dir
 
+# Up to this row of an order, each task may keep all rows before it; beyond it, positions are counted.
+DEEP_ROW = 10_000
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -59,9 +62,9 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
     """Row ``n`` (from 1) of ``order``, whose leading key is ``time_col``
     (descending when ``newest_first``), or None when there are fewer rows.
 
-    Per-day counts (one row per day) locate the day that holds the row, and the
-    positions of that day's rows alone find it, so no task holds more rows when
-    ``n`` or the day grows. Two one-row results reach the driver.
+    Per-day counts (one row per day) locate the day that holds the row, and only
+    that day's rows are sorted to find it. No task holds more than ``DEEP_ROW`` rows
+    when ``n`` or the day grows. Two one-row results reach the driver.
     """
     day = F.to_date(time_col)
     rows = df.filter(F.col(time_col).isNotNull())
@@ -72,8 +75,10 @@ def nth_row(df: DataFrame, time_col: str, order: list[Column], n: int, newest_fi
     hit = days.filter((F.col("_before") < n) & (F.col("_before") + F.col("_n") >= n)).first()
     if hit is None:
         return None
-    ranked = global_rank(rows.filter(day == F.lit(hit["_day"])), order, "_rank")
-    return ranked.filter(F.col("_rank") == n - hit["_before"]).drop("_rank").first()
+    of_day, place = rows.filter(day == F.lit(hit["_day"])), n - hit["_before"]
+    if place <= DEEP_ROW:
+        return of_day.orderBy(*order).offset(place - 1).first()
+    return global_rank(of_day, order, "_rank").filter(F.col("_rank") == place).drop("_rank").first()
 
 
 def ntz_literal(value) -> Column:

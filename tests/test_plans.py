@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from errlens.operators import ingest
 from errlens.plans import browse, extraction, loglines, maintenance, redaction, reports
 
 from .conftest import tables
@@ -72,3 +73,15 @@ def test_ignored_types_are_the_broadcast_side(spark):
     assert "LeftAnti" in plan
     assert "ReadSchema: struct<fingerprint:string,ignored:boolean>" in plan
     assert os.path.exists(tables("sf0.001"))
+
+
+def test_import_outcomes_read_contents_of_few_files(spark):
+    """Contents are read only where the scan's own filter can't rule a file out."""
+    read = lambda name: spark.read.parquet(f"{tables('sf0.01')}/{name}.parquet")
+    found = ingest.import_outcomes(read("raw_files"), read("ledger"), read("occurrences"), "2026-01-14 12:00:00", limit=None, materialize=False)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        found.explain("formatted")
+    scans = [part for part in out.getvalue().split("\n\n") if "Scan parquet" in part and "content:binary" in part]
+    assert scans
+    assert all("Or(IsNull(content),LessThanOrEqual(length,1))" in scan for scan in scans)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from errlens.operators import browse, request_dumps
+from errlens.operators import browse, ranking, request_dumps
 from errlens.plans import browse as lists
 from errlens.plans import health
 from tests import brute
@@ -81,5 +81,16 @@ def test_a_bookmark_opens_exactly_its_page(spark):
 def test_deep_pages_equal_shallow_ones(spark, monkeypatch, order, direction):
     occ = spark.read.parquet(f"{tables('odd')}/occurrences.parquet")
     shallow = browse.page_occurrences(occ, order, direction, 333, 40).collect()
-    monkeypatch.setattr(browse, "DEEP_ROW", 0)
+    monkeypatch.setattr(ranking, "DEEP_ROW", 0)
     assert browse.page_occurrences(occ, order, direction, 333, 40).select("id", "rank").collect() == [(r["id"], r["rank"]) for r in shallow]
+
+
+@pytest.mark.parametrize("n", [1, 30, 77, 400, 10**6])
+def test_nth_row_by_sort_and_by_position(spark, monkeypatch, n):
+    occ = spark.read.parquet(f"{tables('odd')}/occurrences.parquet").select("id", "ts")
+    find = lambda: ranking.nth_row(occ, "ts", browse.sort_order(), n)
+    rows = sorted(occ.collect(), key=lambda r: (r["ts"], r["id"]), reverse=True)
+    want = rows[n - 1] if n <= len(rows) else None
+    assert find() == want
+    monkeypatch.setattr(ranking, "DEEP_ROW", 0)
+    assert find() == want
