@@ -17,14 +17,18 @@ GET_SECTION = "-- GET Data --"
 PAGE, COMMAND, OBJECT = "baseClass", "cmd", "ref_id"
 
 
-def section_lines(text: Column, title: str) -> Column:
-    """The lines between the first line that is exactly ``title`` and the next section; none without it."""
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n", -1)
-    begin = F.array_position(lines, F.lit(title)).cast("int")
-    after = F.when(begin > 0, F.slice(lines, begin + 1, F.size(lines))).otherwise(F.array().cast("array<string>"))
-    titles = F.transform(after, lambda line: line.startswith(SECTION_START) & line.endswith(SECTION_END))
-    end = F.array_position(titles, F.lit(True)).cast("int")
-    return F.when(end > 0, F.slice(after, 1, end - 1)).otherwise(after)
+def section_lines(files: DataFrame, title: str, into: str) -> DataFrame:
+    """Add the lines between the first line that is exactly ``title`` and the next section; none without it.
+
+    Each step is a column of its own, so that the text in ``_text`` is split once.
+    """
+    begin, end = F.array_position("_lines", F.lit(title)).cast("int"), F.array_position("_titles", F.lit(True)).cast("int")
+    is_title = lambda line: line.startswith(SECTION_START) & line.endswith(SECTION_END)
+    return (files.withColumn("_lines", F.split(F.replace("_text", F.lit("\r\n"), F.lit("\n")), "\n", -1))
+            .withColumn("_after", F.when(begin > 0, F.slice("_lines", begin + 1, F.size("_lines"))).otherwise(F.array().cast("array<string>")))
+            .withColumn("_titles", F.transform("_after", is_title))
+            .withColumn(into, F.when(end > 0, F.slice("_after", 1, end - 1)).otherwise(F.col("_after")))
+            .drop("_text", "_lines", "_after", "_titles"))
 
 
 def parameter(lines: str, name: str) -> Column:
@@ -38,8 +42,8 @@ def failing_requests(raw: DataFrame) -> DataFrame:
     stack, _ = ex.strip_request_data(ex.capped_text())
     files = ex.readable_files(raw).select(
         trunc_seconds("mtime").alias("ts"), ex.fingerprint(stack).alias("fingerprint"),
-        section_lines(tx.decode_utf8("content"), GET_SECTION).alias("_get"))
-    requests = files.select("ts", "fingerprint", parameter("_get", PAGE).alias("page"), parameter("_get", COMMAND).alias("command"),
+        tx.decode_utf8("content").alias("_text"))
+    requests = section_lines(files, GET_SECTION, "_get").select("ts", "fingerprint", parameter("_get", PAGE).alias("page"), parameter("_get", COMMAND).alias("command"),
                             F.nullif(parameter("_get", OBJECT), F.lit("")).alias("object"))
     return requests.groupBy("page", "command").agg(
         F.count("*").alias("errors"), F.count_distinct("fingerprint").alias("types"),
