@@ -20,12 +20,13 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 def export_occurrences_json(spark, tables_dir, out_dir=None):
     """Export every occurrence with stack and ignore flag as JSON Lines and
-    return the files read back."""
+    return the files read back. They are compressed, since every row repeats
+    the stack of its error type."""
     from errlens.sources.sinks import export_json
 
     rows = export_rows(spark, tables_dir)
     out_dir = new_run_dir(spark, "export_json", out_dir)
-    path = export_json(rows, f"{out_dir}/occurrences.json")
+    path = export_json(rows, f"{out_dir}/occurrences.json", compression="gzip")
     schema = ("id BIGINT, ts STRING, severity STRING, message STRING, file STRING, line INT, code STRING, "
               "user_id BIGINT, session_id STRING, ip_address STRING, user_agent_hash STRING, context STRING, "
               "analyzed BOOLEAN, created_at STRING, fingerprint STRING, stack STRING, error_ignored BOOLEAN, "

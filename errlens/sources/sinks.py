@@ -56,7 +56,12 @@ def with_text_times(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def export_json(rows: DataFrame, path: str) -> str:
+# One task reads a compressed file whole, so none gets more rows than this.
+ROWS_PER_FILE = 200_000
+
+
+def export_json(rows: DataFrame, path: str, compression: str = "none") -> str:
     """Write JSON Lines part files to the new path ``path``, every column present, nulls included."""
-    with_text_times(rows).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    (with_text_times(rows).write.mode("errorifexists").option("ignoreNullFields", False)
+     .option("compression", compression).option("maxRecordsPerFile", 0 if compression == "none" else ROWS_PER_FILE).json(path))
     return path

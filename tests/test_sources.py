@@ -1,6 +1,8 @@
 """Reading error directories and text logs, and exports read back equal."""
 
 import datetime as dt
+import gzip
+import json
 import os
 import tempfile
 
@@ -8,9 +10,12 @@ from pyspark.sql import functions as F
 
 from errlens import schemas
 from errlens.operators import extract, loglines
+from errlens.plans import exports
 from errlens.sources import files, sinks
 from errlens.streaming import jobs
 
+from .conftest import tables
+
 
 def make_dir(entries):
     d = tempfile.mkdtemp(prefix="errdir-")
@@ -83,3 +88,12 @@ def test_csv_export_reads_back_exactly(spark):
     assert (by["1"]["Analyzed"], by["2"]["Analyzed"]) == ("yes", "no")
     assert by["2"]["Line"] in ("", None) and by["2"]["User"] in ("", None)
     assert back.filter(F.col("Timestamp") == "2024-01-02 03:04:05").count() == 2
+
+
+def test_exported_json_lines_are_compressed(spark, tmp_path):
+    rows = exports.export_occurrences_json(spark, tables("sf0.001"), str(tmp_path))
+    written = list(tmp_path.rglob("part-*"))
+    lines = [json.loads(line) for p in written for line in gzip.open(p, "rt", encoding="utf-8")]
+    assert written and all(p.name.endswith(".json.gz") for p in written)
+    assert len(lines) == rows.count() == spark.read.parquet(f"{tables('sf0.001')}/occurrences.parquet").count()
+    assert all(set(line) == set(rows.columns) for line in lines)
