@@ -10,6 +10,8 @@ sort-merges otherwise. The wide ``stack`` column is never part of that join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -252,13 +254,17 @@ def unanalyzed_by_type(occ: DataFrame, types: DataFrame) -> DataFrame:
             .select("fingerprint", "cnt", "latest", F.coalesce("known", F.lit(False)).alias("known"), "file"))
 
 
-def with_full_content(occ: DataFrame, types: DataFrame, raw: DataFrame) -> DataFrame:
+def with_full_content(occ: DataFrame, types: DataFrame, raw: DataFrame,
+                      redact: Callable[[Column], Column] | None = None) -> DataFrame:
     """Attach the fullest text: the error file, else the type's stack, else the message.
 
     ``file_available`` is null without a code, else whether a readable file
     with that code exists; ``content_bytes`` is the UTF-8 length of content.
     The file join is keyed by code; each code keeps one file (a '.log' name
     first, then the smallest path), chosen by aggregation rather than a window.
+
+    ``redact`` adds its result for the content as ``redacted``. A type's stack is
+    redacted once, not for each of its occurrences.
     """
     from errlens.operators.extract import code_of
 
@@ -270,9 +276,13 @@ def with_full_content(occ: DataFrame, types: DataFrame, raw: DataFrame) -> DataF
     chosen = keys.groupBy("code").agg(F.min("k").alias("k")).select("code", F.col("k.path").alias("path"))
     best = (chosen.join(readable.select("path", "content"), "path")
             .select("code", tx.decode_utf8("content").alias("_file_text")))
-    st = types.select("fingerprint", F.col("stack").alias("_stack"))
+    stack = tx.nonblank("stack")
+    st = types.select("fingerprint", stack.alias("_stack"), *([redact(stack).alias("_redacted")] if redact else []))
     j = occ.join(st, "fingerprint", "left").join(best, "code", "left")
-    content = F.coalesce(tx.nonblank("_file_text"), tx.nonblank("_stack"), tx.nonblank("message"))
+    # The occurrence's own text, null where the stack is the fullest there is.
+    own = F.coalesce(tx.nonblank("_file_text"), F.when(F.col("_stack").isNull(), tx.nonblank("message")))
+    content = F.coalesce(own, "_stack")
+    redacted = [F.coalesce(redact(own), "_redacted").alias("redacted")] if redact else []
     available = F.when(tx.is_blank("code"), F.lit(None).cast("boolean")).otherwise(F.col("_file_text").isNotNull())
     return j.select("id", content.alias("content"), available.alias("file_available"),
-                    F.octet_length(content).cast("long").alias("content_bytes"), "code", "fingerprint")
+                    F.octet_length(content).cast("long").alias("content_bytes"), "code", "fingerprint", *redacted)

@@ -87,7 +87,6 @@ def occurrence_detail(spark, tables_dir, site=SITE):
     its redacted form."""
     t = _t(spark, tables_dir)
     occ = t.occurrences.filter(F.col("context") == "error_file")
-    full = browse.with_full_content(occ, t.error_types, t.raw_files)
+    full = browse.with_full_content(occ, t.error_types, t.raw_files, lambda text: rd.redact_text(text, site))
     flagged = browse.with_ignore_flag(full, t.error_types)
-    return flagged.select("id", "error_ignored", "content", "file_available", "content_bytes",
-                          rd.redact_text("content", site).alias("redacted"))
+    return flagged.select("id", "error_ignored", "content", "file_available", "content_bytes", "redacted")

@@ -9,8 +9,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from errlens import schemas
 from errlens.functions import redact as rd
-from errlens.operators import extract, redaction
+from errlens.operators import browse, extract, redaction
 from errlens.sources.files import stream_error_dir
 
 
@@ -64,3 +65,21 @@ def test_stream_reads_files_however_old(spark, tmp_path):
     old = time.time() - 60 * 86_400
     os.utime(source / "late.log", (old, old))
     assert run() == 1
+
+
+def test_a_stack_is_redacted_once_for_all_occurrences_of_its_type(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def shout(text):
+        if text is not None:
+            calls.add(1)
+            return text.upper()
+
+    occ = spark.createDataFrame([(i, None, "a" if i < 50 else None, "own") for i in range(52)],
+                                "id long, code string, fingerprint string, message string")
+    types = spark.createDataFrame([("a", "stack")], "fingerprint string, stack string")
+    raw = spark.createDataFrame([], schemas.RAW_FILES)
+    rows = browse.with_full_content(occ, types, raw, shout).select("id", "content", "redacted").collect()
+    assert sorted(rows) == [(i, "stack", "STACK") if i < 50 else (i, "own", "OWN") for i in range(52)]
+    assert calls.value == 3
