@@ -229,6 +229,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        word_tokenizer.cache_clear()  # Python workers are used again, and would hold the words of the step before
         run = np.searchsorted(run_starts, (length.to_numpy(np.int64) << 48) + rank.to_numpy(np.int64), "right") - 1
         return pd.DataFrame({"sequence_id": run_sequence[run] + rank.to_numpy() - run_rank[run],
                              "offset": run_offset[run]})
