@@ -32,7 +32,7 @@ group like any other; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
-from functools import cache, lru_cache
+from functools import cache
 from hashlib import blake2b
 from itertools import combinations, count
 from math import comb
@@ -73,11 +73,11 @@ _WORD_CODES = _random.integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
 _BASE = int(_random.integers(1, 2**62)) * 4 + 1
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)], dtype=np.uint64)
-                 for b in (_BASE, pow(_BASE, -1, 2**64)))
+# Words are hashed in blocks of this many bytes, as a hash takes eight times the memory of a byte.
+BLOCK = 1 << 17
+# Powers of the base and of its inverse modulo 2**64.
+_POWERS, _INVERSES = (np.cumprod(np.r_[np.uint64(1), np.full(BLOCK, b, np.uint64)], dtype=np.uint64)
+                      for b in (_BASE, pow(_BASE, -1, 2**64)))
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -85,16 +85,28 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (h >> np.uint64(29))
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, wherever it stands and however many blocks it reaches into."""
+    hashes, sums = np.zeros(len(starts), np.uint64), np.zeros(BLOCK + 1, np.uint64)
+    for at in range(0, len(data), BLOCK):
+        block = data[at:at + BLOCK]
+        np.cumsum(_BYTE_CODES[block] * _POWERS[:len(block)], out=sums[1:len(block) + 1])
+        first, last = np.searchsorted(starts, (at, at + len(block)))
+        begin, end = starts[first:last] - at, np.minimum(ends[first:last] - at, len(block))
+        hashes[first:last] = (sums[end] - sums[begin]) * _INVERSES[begin]
+        if first and ends[first - 1] > at:  # a word from an earlier block goes on
+            shift = np.uint64(pow(_BASE, at - int(starts[first - 1]), 2**64))
+            hashes[first - 1:first] += sums[np.minimum(ends[first - 1:first] - at, len(block))] * shift
+    return _mix(hashes)
+
+
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each UTF-8 text, A-Z taken as a-z."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * power[:len(data)], out=sums[1:])
-    words = _mix((sums[ends] - sums[starts]) * inverse[starts])
+    words = _word_hashes(data, starts, ends)
     windows = max(0, len(words) - WORDS + 1)
     shingles = _mix(sum((words[i:i + windows] * code for i, code in enumerate(_WORD_CODES)), np.zeros(windows, np.uint64)))
     bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))

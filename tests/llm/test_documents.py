@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -63,6 +64,27 @@ def test_near_copies_equal_comparing_all_pairs(documents, monkeypatch, outright)
     assert got == groups_by_comparing_all(rows)
 
 
+def test_shingles_of_long_texts_take_little_memory():
+    text = sentence(random.Random(8), 500_000).encode()
+    similarity_join.shingle_sets([b"a b c d e f"])
+    tracemalloc.start()
+    shingles_found, = similarity_join.shingle_sets([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shingles_found) == 499_996
+    assert peak < 20 * len(text)
+
+
+def test_shingles_are_the_same_wherever_they_stand():
+    long = "Long" * similarity_join.BLOCK
+    for text in (f"{long} b c d e", f"a {long} c d e f", f"a b c d {long}"):
+        alone, = similarity_join.shingle_sets([text.encode()])
+        for before in (1, similarity_join.BLOCK - 3, similarity_join.BLOCK - 1, 3 * similarity_join.BLOCK):
+            assert (similarity_join.shingle_sets([b"x" * before, text.encode()])[1] == alone).all()
+    one, other = similarity_join.shingle_sets([f"{long} b c d e".encode(), f"{long}g b c d e".encode()])
+    assert one != other
+
+
 def test_near_copies_in_partitions_that_begin_alike(spark):
     rng = random.Random(6)
     first, others = sentence(rng, 60), [sentence(rng, 60) for _ in range(6)]
